@@ -18,7 +18,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_FOLDER = "qualitas-output"
+OUTPUT_FOLDER = "qualitas-jobs"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,6 +48,11 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_table_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replace the whole table at ``path`` with ``df``, laid out by partition."""
+    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace only the partitions that ``df`` holds, atomically per job."""
     (
@@ -56,3 +61,68 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+
+
+# ---------------------------------------------------------------- versioned tables
+#
+# A curated table that is merged into (upserted) cannot be overwritten while it
+# is being read.  Each merge therefore writes a complete new version folder
+# ``version-NNNNNN`` beside the old ones; a version counts only once Spark's
+# commit has written its ``_SUCCESS`` marker, so a merge stopped half-way is
+# ignored and simply redone by the next run.
+
+VERSION_PREFIX = "version-"
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def _versions(spark: SparkSession, table_path: str) -> tuple[list[int], list[int]]:
+    """(all version numbers, committed version numbers) under ``table_path``."""
+    fs, hpath, jvm = _filesystem(spark, table_path)
+    if not fs.exists(hpath):
+        return [], []
+    seen, committed = [], []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
+            continue
+        number = int(name[len(VERSION_PREFIX):])
+        seen.append(number)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            committed.append(number)
+    return sorted(seen), sorted(committed)
+
+
+def current_version(spark: SparkSession, table_path: str) -> str | None:
+    """Path of the newest committed version, or None for a new table."""
+    _, committed = _versions(spark, table_path)
+    if not committed:
+        return None
+    return f"{table_path}/{VERSION_PREFIX}{committed[-1]:06d}"
+
+
+def write_next_version(spark: SparkSession, df: DataFrame, table_path: str) -> DataFrame:
+    """Write ``df`` as the next version of the table; return it read back."""
+    seen, _ = _versions(spark, table_path)
+    target = f"{table_path}/{VERSION_PREFIX}{(seen[-1] + 1 if seen else 1):06d}"
+    write_table(df, target)
+    return spark.read.parquet(target)
+
+
+def merge_versioned(spark: SparkSession, incoming: DataFrame, table_path: str, reduce) -> DataFrame:
+    """Merge ``incoming`` into the versioned table at ``table_path``.
+
+    ``reduce`` maps the union of the current version and ``incoming`` to the
+    new content (for example, the latest row per key).  Merging the same input
+    twice gives the same content, so reruns are idempotent.  Returns the new
+    version read back from storage.
+    """
+    existing = current_version(spark, table_path)
+    combined = incoming
+    if existing is not None:
+        combined = spark.read.schema(incoming.schema).parquet(existing).unionByName(incoming)
+    return write_next_version(spark, reduce(combined), table_path)
