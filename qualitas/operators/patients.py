@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from qualitas.operators.labs import latest_versions
 from qualitas.sources.storage import shared_dir
@@ -26,7 +27,7 @@ def latest_registrations(patients: DataFrame, key: str = "pnum") -> DataFrame:
     return latest.join(counts, key)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """Unicode NFC, lower case, trimmed, inner white-space runs collapsed."""
     def norm(s):
