@@ -45,39 +45,48 @@ def _is_float(dtype: DataType) -> bool:
     return isinstance(dtype, (DoubleType, FloatType))
 
 
-def is_missing(col: Column, dtype: DataType) -> Column:
-    """NULL, NaN, or a string that is empty or holds only white space."""
-    missing = col.isNull()
-    if _is_float(dtype):
-        missing = missing | F.isnan(col)
-    elif isinstance(dtype, StringType):
-        missing = missing | col.rlike(BLANK_PATTERN)
-    return missing
+# The checks are built as Spark SQL text and parsed once per check with
+# ``F.expr``: one call into the JVM per check instead of one per function.
 
 
-def is_populated(col: Column, dtype: DataType) -> Column:
-    """Populated check (completeness): the cell holds a value."""
-    return ~is_missing(col, dtype)
+def quote(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def numeric_text(col: Column) -> Column:
-    """The whole string is a plain decimal or scientific number."""
-    return col.rlike(NUMERIC_PATTERN)
+def sql_string(value: str) -> str:
+    """A Python string as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def date_text(col: Column) -> Column:
-    """The whole string is yyyy-MM-dd and names a real calendar date."""
-    return col.rlike(DATE_PATTERN) & F.try_to_date(col, "yyyy-MM-dd").isNotNull()
+def _raw(pattern: str) -> str:
+    return "r'" + pattern + "'"
+
+
+def missing_sql(c: str, dtype: DataType) -> str:
+    """SQL: NULL, NaN, or a string that is empty or holds only white space."""
+    if _is_float(dtype):
+        return f"({c} IS NULL OR isnan({c}))"
+    if isinstance(dtype, StringType):
+        return f"({c} IS NULL OR {c} RLIKE {_raw(BLANK_PATTERN)})"
+    return f"({c} IS NULL)"
+
 
+def numeric_sql(c: str) -> str:
+    return f"({c} RLIKE {_raw(NUMERIC_PATTERN)})"
 
-def link_text(col: Column) -> Column:
-    """The whole string is an http or https link with a host."""
-    return col.rlike(LINK_PATTERN)
 
+def date_sql(c: str) -> str:
+    return f"({c} RLIKE {_raw(DATE_PATTERN)} AND try_to_date({c}, 'yyyy-MM-dd') IS NOT NULL)"
 
-def boolean_text(col: Column) -> Column:
-    """One of the accepted boolean words, in any letter case."""
-    return F.lower(col).isin(*BOOLEAN_WORDS)
+
+def link_sql(c: str) -> str:
+    return f"({c} RLIKE {_raw(LINK_PATTERN)})"
+
+
+def boolean_sql(c: str) -> str:
+    words = ", ".join(sql_string(w) for w in BOOLEAN_WORDS)
+    return f"(lower({c}) IN ({words}))"
 
 
 def _stored_as(data_type: str, dtype: DataType) -> bool:
@@ -90,82 +99,114 @@ def _stored_as(data_type: str, dtype: DataType) -> bool:
     return False
 
 
-def type_ok(col: Column, dtype: DataType, data_type: str) -> Column:
-    """Validity check of a declared type (not dropdown); missing cells pass."""
+def _as_text(c: str, dtype: DataType) -> str:
+    return c if isinstance(dtype, StringType) else f"CAST({c} AS STRING)"
+
+
+def type_sql(c: str, dtype: DataType, data_type: str) -> str:
+    """SQL of the validity check of a declared type (not dropdown)."""
     if data_type not in TYPE_NAMES or data_type == "dropdown":
         raise ValueError(f"not a type check: {data_type!r}")
     if data_type == "string" or _stored_as(data_type, dtype):
-        return F.lit(True)
-    text = col if isinstance(dtype, StringType) else col.cast("string")
-    test = {
-        "numeric": numeric_text,
-        "date": date_text,
-        "link": link_text,
-        "boolean": boolean_text,
-    }[data_type](text)
-    return is_missing(col, dtype) | F.coalesce(test, F.lit(False))
-
-
-def allowed_ok(col: Column, dtype: DataType, allowed: Sequence[str] | None) -> Column:
-    """Dropdown check: exact, case-sensitive membership; missing cells pass."""
-    values = list(allowed or [])
-    text = col if isinstance(dtype, StringType) else col.cast("string")
-    member = text.isin(*values) if values else F.lit(False)
-    return is_missing(col, dtype) | F.coalesce(member, F.lit(False))
+        return "TRUE"
+    text = _as_text(c, dtype)
+    test = {"numeric": numeric_sql, "date": date_sql, "link": link_sql, "boolean": boolean_sql}[data_type](text)
+    return f"({missing_sql(c, dtype)} OR coalesce({test}, FALSE))"
 
 
-def comparable_value(col: Column, dtype: DataType, data_type: str | None):
-    """The value a range check compares, and the kind of bound it takes.
+def allowed_sql(c: str, dtype: DataType, allowed: Sequence[str] | None) -> str:
+    """SQL of the dropdown check: exact, case-sensitive membership."""
+    values = [v for v in (allowed or []) if v is not None]
+    if not values:
+        return missing_sql(c, dtype)
+    member = f"{_as_text(c, dtype)} IN ({', '.join(sql_string(v) for v in values)})"
+    return f"({missing_sql(c, dtype)} OR coalesce({member}, FALSE))"
 
-    Returns ``(value, kind)`` where ``kind`` is ``'number'`` or ``'date'``.
-    ``value`` is NULL for unusable cells (missing, or text failing the type's
-    check), which therefore pass the range check.  Returns ``(None, None)``
-    when the column cannot be range-checked at all.
+
+def comparable_sql(c: str, dtype: DataType, data_type: str | None) -> tuple[str | None, str | None]:
+    """SQL of the value a range check compares, and its kind ('number' or 'date').
+
+    The value is NULL for unusable cells (missing, or text failing the type's
+    check), which therefore pass.  ``(None, None)`` when the column cannot be
+    range-checked at all.
     """
     if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
-        return F.to_date(col), "date"
+        return f"to_date({c})", "date"
     if isinstance(dtype, NumericType):
-        value = col.cast("double")
         if _is_float(dtype):
-            value = F.when(~F.isnan(col), value)
-        return value, "number"
+            return f"(CASE WHEN NOT isnan({c}) THEN CAST({c} AS DOUBLE) END)", "number"
+        return f"CAST({c} AS DOUBLE)", "number"
     if isinstance(dtype, StringType):
         if data_type == "date":
-            return F.when(date_text(col), F.try_to_date(col, "yyyy-MM-dd")), "date"
+            return f"(CASE WHEN {date_sql(c)} THEN try_to_date({c}, 'yyyy-MM-dd') END)", "date"
         if data_type in ("numeric", None, "string"):
-            return F.when(numeric_text(col), col.cast("double")), "number"
+            return f"(CASE WHEN {numeric_sql(c)} THEN CAST({c} AS DOUBLE) END)", "number"
     return None, None
 
 
-def _bound(text: str | None, kind: str) -> Column | None:
+def _bound_sql(text: str | None, kind: str) -> str | None:
     if text is None:
         return None
     if kind == "date":
-        return F.to_date(F.lit(text), "yyyy-MM-dd")
-    return F.lit(float(text))
+        return f"to_date({sql_string(text)}, 'yyyy-MM-dd')"
+    return f"CAST({float(text)!r} AS DOUBLE)"
+
+
+def range_sql(c: str, dtype: DataType, data_type: str | None, min_value: str | None, max_value: str | None) -> str:
+    """SQL of the accuracy check: min <= value <= max; missing and unusable pass."""
+    value, kind = comparable_sql(c, dtype, data_type)
+    if value is None:
+        return "TRUE"
+    terms = []
+    low, high = _bound_sql(min_value, kind), _bound_sql(max_value, kind)
+    if low is not None:
+        terms.append(f"{value} >= {low}")
+    if high is not None:
+        terms.append(f"{value} <= {high}")
+    if not terms:
+        return "TRUE"
+    return f"({value} IS NULL OR coalesce({' AND '.join(terms)}, TRUE))"
 
 
-def range_ok(
-    col: Column,
-    dtype: DataType,
-    data_type: str | None,
-    min_value: str | None,
-    max_value: str | None,
-) -> Column:
+# Column forms of the checks, for use with the DataFrame API.
+
+
+def is_missing(name: str, dtype: DataType) -> Column:
+    """NULL, NaN, or a string that is empty or holds only white space."""
+    return F.expr(missing_sql(quote(name), dtype))
+
+
+def is_populated(name: str, dtype: DataType) -> Column:
+    """Populated check (completeness): the cell holds a value."""
+    return F.expr(f"NOT {missing_sql(quote(name), dtype)}")
+
+
+def type_ok(name: str, dtype: DataType, data_type: str) -> Column:
+    """Validity check of a declared type (not dropdown); missing cells pass."""
+    return F.expr(type_sql(quote(name), dtype, data_type))
+
+
+def allowed_ok(name: str, dtype: DataType, allowed: Sequence[str] | None) -> Column:
+    """Dropdown check: exact, case-sensitive membership; missing cells pass."""
+    return F.expr(allowed_sql(quote(name), dtype, allowed))
+
+
+def range_ok(name: str, dtype: DataType, data_type: str | None, min_value: str | None, max_value: str | None) -> Column:
     """Accuracy check: min <= value <= max, bounds inclusive, NULL bound open.
 
     Missing and unusable cells pass; validity charges those.
     """
-    value, kind = comparable_value(col, dtype, data_type)
-    if value is None:
-        return F.lit(True)
-    ok = F.lit(True)
-    low, high = _bound(min_value, kind), _bound(max_value, kind)
-    if low is not None:
-        ok = ok & (value >= low)
-    if high is not None:
-        ok = ok & (value <= high)
-    return value.isNull() | F.coalesce(ok, F.lit(True))
+    return F.expr(range_sql(quote(name), dtype, data_type, min_value, max_value))
+
+
+def numeric_text(col: Column) -> Column:
+    """The whole string is a plain decimal or scientific number."""
+    return col.rlike(NUMERIC_PATTERN)
+
+
+def date_text(col: Column) -> Column:
+    """The whole string is yyyy-MM-dd and names a real calendar date."""
+    return col.rlike(DATE_PATTERN) & F.try_to_date(col, "yyyy-MM-dd").isNotNull()
 
 
 def blank_flag(flag: Column) -> Column:

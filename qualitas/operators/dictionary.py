@@ -17,7 +17,7 @@ checked in a single ``select``/``agg``, whatever the number of rules.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,12 +51,19 @@ class Rule:
 
 @dataclass(frozen=True)
 class Check:
-    """One test of one column: its dimension, kind, rule and pass expression."""
+    """One test of one column: its dimension, kind, rule and pass condition.
+
+    ``sql`` is the condition as Spark SQL text; ``passes`` is its Column.
+    """
 
     dimension: str
     kind: str
     rule: Rule
-    passes: Column
+    sql: str
+
+    @property
+    def passes(self) -> Column:
+        return F.expr(self.sql)
 
 
 def load_rules(dictionary: DataFrame) -> list[Rule]:
@@ -107,22 +114,30 @@ def identifier(rules: Sequence[Rule], table: str, df: DataFrame) -> list[str]:
     return [c for c in df.columns if c in marked]
 
 
-def table_checks(df: DataFrame, rules: Sequence[Rule]) -> list[Check]:
-    """All checks of one table's rules, as Column expressions over its rows."""
+def table_checks(df: DataFrame, rules: Sequence[Rule], kinds: Iterable[str] | None = None) -> list[Check]:
+    """Checks of one table's rules, as Column expressions over its rows.
+
+    ``kinds`` limits the result to some of populated, type, dropdown and range.
+    """
+    chosen = None if kinds is None else set(kinds)
+
+    def wanted(kind: str) -> bool:
+        return chosen is None or kind in chosen
+
     types = {f.name: f.dataType for f in df.schema.fields}
     out: list[Check] = []
     for r in rules:
         if r.variable not in types:
             continue
-        col, dtype = F.col(f"`{r.variable}`"), types[r.variable]
-        if r.required:
-            out.append(Check("Completeness", "populated", r, C.is_populated(col, dtype)))
-        if r.data_type == "dropdown":
-            out.append(Check("Validity", "dropdown", r, C.allowed_ok(col, dtype, r.allowed_values)))
-        elif r.data_type in C.TYPE_NAMES:
-            out.append(Check("Validity", "type", r, C.type_ok(col, dtype, r.data_type)))
-        if r.min_value is not None or r.max_value is not None:
-            ok = C.range_ok(col, dtype, r.data_type, r.min_value, r.max_value)
+        col, dtype = C.quote(r.variable), types[r.variable]
+        if r.required and wanted("populated"):
+            out.append(Check("Completeness", "populated", r, f"NOT {C.missing_sql(col, dtype)}"))
+        if r.data_type == "dropdown" and wanted("dropdown"):
+            out.append(Check("Validity", "dropdown", r, C.allowed_sql(col, dtype, r.allowed_values)))
+        elif r.data_type in C.TYPE_NAMES and r.data_type != "dropdown" and wanted("type"):
+            out.append(Check("Validity", "type", r, C.type_sql(col, dtype, r.data_type)))
+        if (r.min_value is not None or r.max_value is not None) and wanted("range"):
+            ok = C.range_sql(col, dtype, r.data_type, r.min_value, r.max_value)
             out.append(Check("Accuracy", "range", r, ok))
     return out
 
@@ -130,7 +145,7 @@ def table_checks(df: DataFrame, rules: Sequence[Rule]) -> list[Check]:
 def check_counts(
     tables: Mapping[str, DataFrame],
     rules: Sequence[Rule],
-    keep: Callable[[Check], bool] = lambda c: True,
+    kinds: Iterable[str] | None = None,
 ) -> DataFrame:
     """Passing cells per check: one global aggregate per table, then a union.
 
@@ -140,33 +155,28 @@ def check_counts(
     """
     parts = []
     for name, df in tables.items():
-        chosen = [c for c in table_checks(df, rules_for(rules, name, df)) if keep(c)]
+        chosen = table_checks(df, rules_for(rules, name, df), kinds)
         if not chosen:
             continue
         agg = df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            *[F.count_if(c.passes).alias(f"p{i}") for i, c in enumerate(chosen)],
+            F.expr("count(1) AS rows"),
+            *[F.expr(f"count_if({c.sql}) AS p{i}") for i, c in enumerate(chosen)],
         )
-        entries = F.array(*[
-            F.struct(
-                F.lit(c.dimension).alias("dimension"),
-                F.lit(c.kind).alias("kind"),
-                F.lit(c.rule.variable).alias("variable"),
-                F.lit(c.rule.data_type).cast("string").alias("data_type"),
-                F.col(f"p{i}").alias("passed"),
-            )
+        entries = ", ".join(
+            f"{C.sql_string(c.dimension)}, {C.sql_string(c.kind)}, {C.sql_string(c.rule.variable)}, "
+            f"{'CAST(NULL AS STRING)' if c.rule.data_type is None else C.sql_string(c.rule.data_type)}, p{i}"
             for i, c in enumerate(chosen)
-        ])
+        )
         parts.append(
-            agg.select("rows", F.explode(entries).alias("e")).select(
-                F.col("e.dimension").alias("dimension"),
-                F.col("e.kind").alias("kind"),
-                F.lit(name).alias("table_name"),
-                F.col("e.variable").alias("variable"),
-                F.col("e.data_type").alias("data_type"),
-                F.col("rows").cast("bigint").alias("rows"),
-                F.col("e.passed").cast("bigint").alias("passed"),
-                (F.col("rows") - F.col("e.passed")).cast("bigint").alias("failed"),
+            agg.selectExpr(
+                f"{C.sql_string(name)} AS table_name",
+                "rows",
+                f"stack({len(chosen)}, {entries}) AS (dimension, kind, variable, data_type, passed)",
+            ).selectExpr(
+                "dimension", "kind", "table_name", "variable", "data_type",
+                "CAST(rows AS BIGINT) AS rows",
+                "CAST(passed AS BIGINT) AS passed",
+                "CAST(rows - passed AS BIGINT) AS failed",
             )
         )
     if not parts:

@@ -23,6 +23,7 @@ from qualitas.sources.tables import read_raw, read_table
 
 KEY = "pnum"
 COUNT_COLUMNS = ["table_name", "variable", "rows", "passed", "failed"]
+KINDS = {"Completeness": ["populated"], "Validity": ["type", "dropdown"], "Accuracy": ["range"]}
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], list[D.Rule]]:
@@ -44,26 +45,26 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def populated_check_counts(spark: SparkSession, root: str) -> DataFrame:
     """Filled cells per required column of the raw extracts."""
     tables, rules = _inputs(spark, root)
-    return D.check_counts(tables, rules, lambda c: c.kind == "populated").select(*COUNT_COLUMNS)
+    return D.check_counts(tables, rules, ["populated"]).select(*COUNT_COLUMNS)
 
 
 def type_check_counts(spark: SparkSession, root: str) -> DataFrame:
     """Cells matching their declared type (numeric, date, link, boolean, string)."""
     tables, rules = _inputs(spark, root)
-    counts = D.check_counts(tables, rules, lambda c: c.kind == "type")
+    counts = D.check_counts(tables, rules, ["type"])
     return counts.select("table_name", "variable", "data_type", "rows", "passed", "failed")
 
 
 def allowed_values_check_counts(spark: SparkSession, root: str) -> DataFrame:
     """Dropdown cells holding one of their allowed values."""
     tables, rules = _inputs(spark, root)
-    return D.check_counts(tables, rules, lambda c: c.kind == "dropdown").select(*COUNT_COLUMNS)
+    return D.check_counts(tables, rules, ["dropdown"]).select(*COUNT_COLUMNS)
 
 
 def range_check_counts(spark: SparkSession, root: str) -> DataFrame:
     """Numbers and dates within their inclusive dictionary bounds."""
     tables, rules = _inputs(spark, root)
-    return D.check_counts(tables, rules, lambda c: c.kind == "range").select(*COUNT_COLUMNS)
+    return D.check_counts(tables, rules, ["range"]).select(*COUNT_COLUMNS)
 
 
 # ---------------------------------------------------------- row-level flags
@@ -84,7 +85,7 @@ def flag_tables(tables: Mapping[str, DataFrame], rules: list[D.Rule]) -> dict[tu
         ids = D.identifier(rules, name, df)
         keep = ([KEY] if KEY in df.columns and KEY not in ids else []) + ids
         for dim in ("Completeness", "Validity", "Accuracy"):
-            checks = [c for c in D.table_checks(df, table_rules) if c.dimension == dim]
+            checks = D.table_checks(df, table_rules, KINDS[dim])
             if checks:
                 out[(dim, name)] = df.select(
                     *[F.col(f"`{c}`") for c in keep],
@@ -236,7 +237,7 @@ def raw_entity_uniqueness(spark: SparkSession, root: str) -> DataFrame:
 
 def _cell_totals(tables, rules, dimension: str) -> DataFrame:
     """Per table: passed cells and rows times checked variables of one dimension."""
-    counts = D.check_counts(tables, rules, lambda c: c.dimension == dimension)
+    counts = D.check_counts(tables, rules, KINDS[dimension])
     return counts.groupBy("table_name").agg(
         F.sum("passed").cast("bigint").alias("passed"),
         F.sum("rows").cast("bigint").alias("total"),
@@ -258,7 +259,7 @@ def raw_accuracy_by_table(spark: SparkSession, root: str) -> DataFrame:
 def _validity_rollups(tables, rules) -> DataFrame:
     parts = []
     for name, df in tables.items():
-        chosen = [c for c in D.table_checks(df, D.rules_for(rules, name, df)) if c.dimension == "Validity"]
+        chosen = D.table_checks(df, D.rules_for(rules, name, df), KINDS["Validity"])
         if not chosen or KEY not in df.columns:
             continue
         rolled = D.entity_rollup(df, chosen, KEY)
@@ -293,7 +294,7 @@ def raw_entity_completeness(spark: SparkSession, root: str) -> DataFrame:
     for name, df in tables.items():
         if KEY not in df.columns:
             continue
-        required = [c for c in D.table_checks(df, D.rules_for(rules, name, df)) if c.kind == "populated"]
+        required = D.table_checks(df, D.rules_for(rules, name, df), ["populated"])
         missing = sum((F.when(c.passes, 0).otherwise(1) for c in required), F.lit(0))
         per_key = df.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
             (F.count(F.lit(1)) * F.lit(len(required))).alias("required_cells"),
@@ -314,7 +315,7 @@ def site_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Completeness of required registration fields per enrolling site."""
     tables, rules = _inputs(spark, root)
     patients = tables["patients"]
-    required = [c for c in D.table_checks(patients, D.rules_for(rules, "patients", patients)) if c.kind == "populated"]
+    required = D.table_checks(patients, D.rules_for(rules, "patients", patients), ["populated"])
     passed = sum((F.when(c.passes, 1).otherwise(0) for c in required), F.lit(0))
     per_site = patients.groupBy("site_code").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(passed).alias("passed")
