@@ -124,7 +124,7 @@ def flag_table_counts(dim: str, name: str, flags: DataFrame) -> DataFrame:
     )
 
 
-def dictionary_flags(spark: SparkSession, root: str) -> DataFrame:
+def dictionary_flags(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run every dictionary rule, store the row-level flags, count passes per rule.
 
     The flag tables are written under the session's shared folder and the
@@ -132,7 +132,7 @@ def dictionary_flags(spark: SparkSession, root: str) -> DataFrame:
     counts cannot disagree.
     """
     tables, rules = _inputs(spark, root)
-    out_dir = storage.job_dir(spark, "dictionary_flags", root)
+    out_dir = out_dir or storage.job_dir(spark, "dictionary_flags", root)
     paths = write_flag_tables(flag_tables(tables, rules), out_dir)
     return _union([
         flag_table_counts(dim, name, spark.read.parquet(path)) for (dim, name), path in paths.items()

@@ -39,24 +39,24 @@ def approx_lab_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return labs.value_quantiles(read_table(spark, root, "lab_results"))
 
 
-def lab_results_latest(spark: SparkSession, root: str) -> DataFrame:
+def lab_results_latest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Upsert lab messages into the curated latest-result table and return it.
 
     The curated table lives under the session's shared folder; merging the
     same feed again leaves its content unchanged.
     """
     incoming = read_table(spark, root, "lab_results")
-    target = storage.job_dir(spark, "lab_results_latest", root)
+    target = out_dir or storage.job_dir(spark, "lab_results_latest", root)
     return storage.merge_versioned(spark, incoming, target, labs.latest_results)
 
 
-def patients_latest(spark: SparkSession, root: str) -> DataFrame:
+def patients_latest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Upsert registrations into the current-patient table by patient id.
 
     Rows without a patient id are set aside in their own table for review.
     """
     extract = read_table(spark, root, "patients")
-    target = storage.job_dir(spark, "patients_latest", root)
+    target = out_dir or storage.job_dir(spark, "patients_latest", root)
     storage.write_table(extract.where(F.col(KEY).isNull()), f"{target}/set_aside")
     incoming = patients.latest_registrations(extract, KEY)
     order = [F.col("updated_at")]
@@ -116,16 +116,19 @@ def feed_glob(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet*"
 
 
-def lab_stream_daily_quality(spark: SparkSession, root: str) -> DataFrame:
+def lab_stream_daily_quality(
+    spark: SparkSession, root: str, out_dir: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Run the lab feed stream to the end of the available data; return daily counts.
 
-    The stream's checkpoint and outputs live under the session's shared
-    folder, so a second run resumes where the first stopped.
+    The stream's checkpoint and outputs live in ``out_dir`` (by default under
+    the session's shared folder), so a second run resumes where the first
+    stopped.  ``feed`` names another folder of lab messages to watch.
     """
-    out_dir = storage.job_dir(spark, "lab_stream_daily_quality", root)
+    out_dir = out_dir or storage.job_dir(spark, "lab_stream_daily_quality", root)
     registered = read_table(spark, root, "patients")
     query = lab_feed.start_daily_quality(
-        spark, feed_glob(root, "lab_results"), SCHEMAS["lab_results"], registered, out_dir
+        spark, feed or feed_glob(root, "lab_results"), SCHEMAS["lab_results"], registered, out_dir
     )
     query.awaitTermination()
     return lab_feed.read_daily(spark, out_dir, registered)
