@@ -172,21 +172,46 @@ def validity_by_entity(cell_flags: DataFrame, key: str = "pnum") -> DataFrame:
     )
 
 
-def validity_by_table(by_entity: DataFrame) -> DataFrame:
-    """Share of valid entity-variable cells per table, at both bounds."""
-    agg = by_entity.groupBy(SNAP, TABLE).agg(
-        F.sum("lower").cast("bigint").alias("passed_lower"),
-        F.sum("upper").cast("bigint").alias("passed_upper"),
-        F.count(F.lit(1)).alias("total_cells"),
+def validity_table_sizes(cell_flags: DataFrame, by_entity: DataFrame, key: str = "pnum") -> DataFrame:
+    """Per snapshot and validity table: distinct non-NULL keys and distinct variables."""
+    keys = by_entity.select(SNAP, TABLE, key).distinct().groupBy(SNAP, TABLE).agg(
+        F.count(F.lit(1)).alias("n_keys")
+    )
+    variables = (
+        of_dimension(cell_flags, "Validity")
+        .select(SNAP, TABLE, VAR)
+        .distinct()
+        .groupBy(SNAP, TABLE)
+        .agg(F.count(F.lit(1)).alias("n_vars"))
+    )
+    return variables.join(keys, [SNAP, TABLE], "left").select(
+        SNAP, TABLE, F.coalesce("n_keys", F.lit(0)).alias("n_keys"), "n_vars"
+    )
+
+
+def validity_by_table(cell_flags: DataFrame, by_entity: DataFrame, key: str = "pnum") -> DataFrame:
+    """Share of valid entity-variable cells per table, at both bounds.
+
+    The denominator is distinct keys times distinct variables of the table, so
+    each entity weighs the same whatever its number of records.
+    """
+    sums = by_entity.groupBy(SNAP, TABLE).agg(
+        F.sum("lower").alias("passed_lower"),
+        F.sum("upper").alias("passed_upper"),
     )
+    sizes = validity_table_sizes(cell_flags, by_entity, key)
+    agg = sizes.join(sums, [SNAP, TABLE], "left")
+    total = (F.col("n_keys") * F.col("n_vars")).cast("bigint")
+    lower = F.coalesce(F.col("passed_lower"), F.lit(0)).cast("bigint")
+    upper = F.coalesce(F.col("passed_upper"), F.lit(0)).cast("bigint")
     return agg.select(
         SNAP,
         TABLE,
-        "passed_lower",
-        "passed_upper",
-        "total_cells",
-        percent(F.col("passed_lower"), F.col("total_cells")).alias("score_lower"),
-        percent(F.col("passed_upper"), F.col("total_cells")).alias("score_upper"),
+        lower.alias("passed_lower"),
+        upper.alias("passed_upper"),
+        total.alias("total_cells"),
+        percent(lower, total).alias("score_lower"),
+        percent(upper, total).alias("score_upper"),
     )
 
 
@@ -277,21 +302,18 @@ def variable_scores(cell_flags: DataFrame, key: str = "pnum") -> DataFrame:
             F.count(F.lit(1)).alias("total"),
         )
     )
-    rolled = (
-        validity_by_entity(cell_flags, key)
-        .groupBy(SNAP, TABLE, VAR)
-        .agg(F.sum("lower").cast("double").alias("passed"), F.count(F.lit(1)).alias("total"))
-        .select(SNAP, F.lit("Validity").alias(DIM), TABLE, VAR, "passed", "total")
-    )
-    # A validity variable whose records all have NULL keys keeps its row, total 0.
-    validity_vars = of_dimension(cell_flags, "Validity").select(SNAP, DIM, TABLE, VAR).distinct()
-    rolled = validity_vars.join(rolled, [SNAP, DIM, TABLE, VAR], "left").select(
+    by_entity = validity_by_entity(cell_flags, key)
+    sums = by_entity.groupBy(SNAP, TABLE, VAR).agg(F.sum("lower").cast("double").alias("passed"))
+    # Every variable of a validity table is scored over all its keys.
+    validity_vars = of_dimension(cell_flags, "Validity").select(SNAP, TABLE, VAR).distinct()
+    sizes = validity_table_sizes(cell_flags, by_entity, key).select(SNAP, TABLE, "n_keys")
+    rolled = validity_vars.join(sizes, [SNAP, TABLE]).join(sums, [SNAP, TABLE, VAR], "left").select(
         SNAP,
-        DIM,
+        F.lit("Validity").alias(DIM),
         TABLE,
         VAR,
         F.coalesce("passed", F.lit(0.0)).alias("passed"),
-        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+        F.col("n_keys").cast("bigint").alias("total"),
     )
     out = summed.unionByName(rolled)
     return out.withColumn("score", percent(F.col("passed"), F.col("total")))

@@ -100,17 +100,7 @@ def validity_by_entity(spark: SparkSession, root: str) -> DataFrame:
 def validity_by_table(spark: SparkSession, root: str) -> DataFrame:
     """Share of valid patient-variable cells per table, at both bounds."""
     flags = _cells(spark, root)
-    scored = cells.validity_by_table(cells.validity_by_entity(flags, KEY))
-    # A table whose records all lack a key still gets its row, with no cells.
-    tables = cells.of_dimension(flags, "Validity").select("snapshot_date", "table_name").distinct()
-    out = tables.join(scored, ["snapshot_date", "table_name"], "left")
-    return out.select(
-        "snapshot_date", "table_name",
-        F.coalesce("passed_lower", F.lit(0)).cast("bigint").alias("passed_lower"),
-        F.coalesce("passed_upper", F.lit(0)).cast("bigint").alias("passed_upper"),
-        F.coalesce("total_cells", F.lit(0)).cast("bigint").alias("total_cells"),
-        "score_lower", "score_upper",
-    )
+    return cells.validity_by_table(flags, cells.validity_by_entity(flags, KEY), KEY)
 
 
 def validity_overall(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,7 @@
-WITH dup AS (
+WITH vsizes AS (
+  SELECT snapshot_date, table_name, count(DISTINCT pnum) * count(DISTINCT variable) AS total
+  FROM cell_flags WHERE dimension = 'Validity' GROUP BY ALL
+), dup AS (
   SELECT snapshot_date, table_name, count(*) AS total, count(*) FILTER (WHERE is_duplicate) AS d
   FROM dup_flags GROUP BY ALL
 ), ca AS (SELECT *, CASE WHEN isnan(flag) THEN NULL ELSE flag END AS f FROM cell_flags WHERE dimension IN ('Completeness', 'Accuracy')),
@@ -23,7 +26,7 @@ refused AS (
   FROM ca WHERE (snapshot_date, dimension) NOT IN (SELECT (snapshot_date, dimension) FROM refused)
   GROUP BY snapshot_date, dimension
   UNION ALL
-  SELECT snapshot_date, 'Validity', table_name, sum(lower) / count(*) * 100.0 FROM rolled GROUP BY ALL
+  SELECT snapshot_date, 'Validity', table_name, sum(lower) / any_value(z.total) * 100.0 FROM rolled JOIN vsizes z USING (snapshot_date, table_name) GROUP BY ALL
   UNION ALL
   SELECT snapshot_date, 'Validity', NULL,
          (sum(lower) + count(DISTINCT pnum) * count(DISTINCT table_name || '.' || variable) - count(*))

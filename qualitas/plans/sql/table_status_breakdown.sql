@@ -1,4 +1,7 @@
-WITH dup AS (
+WITH vsizes AS (
+  SELECT snapshot_date, table_name, count(DISTINCT pnum) * count(DISTINCT variable) AS total
+  FROM cell_flags WHERE dimension = 'Validity' GROUP BY ALL
+), dup AS (
   SELECT snapshot_date, table_name, count(*) AS total, count(*) FILTER (WHERE is_duplicate) AS d
   FROM dup_flags GROUP BY ALL
 ), scores AS (
@@ -8,10 +11,10 @@ WITH dup AS (
          coalesce(sum(CASE WHEN isnan(flag) THEN NULL ELSE flag END), 0) / count(*) * 100.0
   FROM cell_flags WHERE dimension IN ('Completeness', 'Accuracy') GROUP BY ALL
   UNION ALL
-  SELECT snapshot_date, 'Validity', table_name, sum(lower) / count(*) * 100.0 FROM (
+  SELECT snapshot_date, 'Validity', table_name, sum(lower) / any_value(z.total) * 100.0 FROM (
     SELECT snapshot_date, table_name, pnum, variable, min(CASE WHEN flag = 0 THEN 0 ELSE 1 END) AS lower
     FROM cell_flags WHERE dimension = 'Validity' AND pnum IS NOT NULL GROUP BY ALL
-  ) GROUP BY ALL
+  ) JOIN vsizes z USING (snapshot_date, table_name) GROUP BY ALL
 ), names AS (
   SELECT * FROM (VALUES ('Uniqueness', 'Unique', 'Duplicate'), ('Completeness', 'Complete', 'Null'),
                         ('Validity', 'Valid', 'Invalid'), ('Accuracy', 'Accurate', 'Inaccurate')) t(dimension, pass, fail)
