@@ -98,7 +98,7 @@ def test_validity_bounds(f4):
     visits = ent.where(ent.table_name == "visits")
     lower = {(r["pnum"], r["variable"]): (r["lower"], r["upper"]) for r in visits.collect()}
     assert lower[(1, "day")] == (0, 1) and lower[(2, "day")] == (1, 1) and lower[(3, "site")] == (0, 0)
-    table = by_table(cells.validity_by_table(ent), "passed_lower", "passed_upper", "total_cells")
+    table = by_table(cells.validity_by_table(f4, ent), "passed_lower", "passed_upper", "total_cells")
     assert table == {"visits": (3, 4, 6), "labs": (1, 2, 2)}
     overall = cells.validity_overall(ent).collect()[0]
     assert (overall["n_entities"], overall["n_variables"]) == (4, 3)
