@@ -252,9 +252,10 @@ def entity_matrix(cell_flags: DataFrame, key: str = "pnum") -> DataFrame:
 
     Completeness and accuracy take the flag (blank and absent cells filled with
     0 or 1); validity takes the lower-bound roll-up, absent cells 1.  Refused
-    snapshot and dimension pairs are left out.  The grid is the entities of a
-    dimension joined with its (small, schema-sized) variable list, then the
-    known cells are joined in; the mean of ``value * 100`` is the overall score.
+    snapshot and dimension pairs are left out.  Each entity of a dimension is
+    joined with the dimension's (small, schema-sized) variable list and the
+    list exploded; the known cells are then joined in.  The mean of
+    ``value * 100`` is the overall score.
     """
     entity_cells = cell_flags.where(F.col(DIM).isin(*ENTITY_GRAIN)).select(
         SNAP, DIM, key, TABLE, VAR, _flag_value().alias("value")
@@ -266,8 +267,19 @@ def entity_matrix(cell_flags: DataFrame, key: str = "pnum") -> DataFrame:
     refused = refused_snapshots(cell_flags, key)
     cells = cells.join(refused, [SNAP, DIM], "left_anti")
     entities = cells.select(SNAP, DIM, key).distinct()
-    variables = cells.select(SNAP, DIM, TABLE, VAR).distinct()
-    grid = entities.join(variables, [SNAP, DIM])
+    # One row per snapshot and dimension holding its variable list; the list
+    # is schema-sized, so each entity joins one small row and explodes it.
+    variable_lists = (
+        cells.select(SNAP, DIM, TABLE, VAR)
+        .distinct()
+        .groupBy(SNAP, DIM)
+        .agg(F.collect_list(F.struct(TABLE, VAR)).alias("_vars"))
+    )
+    grid = (
+        entities.join(variable_lists, [SNAP, DIM])
+        .select(SNAP, DIM, key, F.explode("_vars").alias("_v"))
+        .select(SNAP, DIM, key, F.col(f"_v.{TABLE}").alias(TABLE), F.col(f"_v.{VAR}").alias(VAR))
+    )
     # NULL-safe on the key, so a NULL key aligns with itself.
     matched = grid.alias("g").join(
         cells.alias("c"),

@@ -12,55 +12,58 @@ from qualitas.functions import checks as C
 from qualitas.operators.dictionary import Rule
 
 
+def _profile_value(field) -> str:
+    """SQL giving a column's value as exact text (NULL for NULL and NaN), and its length."""
+    c, dtype = C.quote(field.name), field.dataType
+    if isinstance(dtype, StringType):
+        return f"struct({c} AS v, char_length({c}) AS len)"
+    if isinstance(dtype, ArrayType):
+        return f"struct(to_json({c}) AS v, size({c}) AS len)"
+    if C._is_float(dtype):
+        # -0.0 and 0.0 are one value; NaN counts as missing.
+        value = f"CASE WHEN isnan({c}) THEN NULL WHEN {c} = 0 THEN '0.0' ELSE CAST({c} AS STRING) END"
+        return f"struct({value} AS v, CAST(NULL AS INT) AS len)"
+    return f"struct(CAST({c} AS STRING) AS v, CAST(NULL AS INT) AS len)"
+
+
 def column_profile(name: str, df: DataFrame) -> DataFrame:
     """Rows, nulls, blanks, distinct values and lengths of every column.
 
-    One aggregate per table; Spark evaluates the several exact distinct
-    counts with one expanded shuffle, partially aggregated on the map side.
+    Each row is exploded into narrow (column, value-as-text) pairs, so one
+    two-level aggregate computes every statistic of every column: first per
+    (column, value), combining repeats map-side, then per column.  Values keep
+    their exact identity as text (arrays as JSON, element by element).
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    entries = []
-    for i, field in enumerate(df.schema.fields):
-        col, dtype = F.col(f"`{field.name}`"), field.dataType
-        null = col.isNull()
-        value = col
-        if C._is_float(dtype):
-            null = null | F.isnan(col)
-            value = F.when(~F.isnan(col), col)
-        blank = col.rlike(C.BLANK_PATTERN) if isinstance(dtype, StringType) else F.lit(False)
-        if isinstance(dtype, StringType):
-            length = F.length(col)
-        elif isinstance(dtype, ArrayType):
-            length = F.when(col.isNotNull(), F.size(col))
-        else:
-            length = F.lit(None).cast("int")
-        aggs += [
-            F.count_if(null).alias(f"n{i}"),
-            F.count_if(F.coalesce(blank, F.lit(False))).alias(f"b{i}"),
-            F.count_distinct(value).alias(f"d{i}"),
-            F.min(length).alias(f"lo{i}"),
-            F.max(length).alias(f"hi{i}"),
-        ]
-        entries.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.col(f"n{i}").alias("nulls"),
-                F.col(f"b{i}").alias("blanks"),
-                F.col(f"d{i}").alias("distinct_values"),
-                F.col(f"lo{i}").alias("min_length"),
-                F.col(f"hi{i}").alias("max_length"),
-            )
-        )
-    stats = df.agg(*aggs)
-    return stats.select("rows", F.explode(F.array(*entries)).alias("e")).select(
+    fields = df.schema.fields
+    entries = ", ".join(
+        f"{i}, {_profile_value(f)}" for i, f in enumerate(fields)
+    )
+    cells = df.selectExpr(f"stack({len(fields)}, {entries}) AS (col, cell)")
+    per_value = cells.groupBy("col", F.col("cell.v").alias("v"), F.col("cell.len").alias("len")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    blank = F.col("v").rlike(C.BLANK_PATTERN)
+    per_col = per_value.groupBy("col").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blanks_any"),
+        F.count("v").alias("distinct_values"),
+        F.min("len").alias("min_length"),
+        F.max("len").alias("max_length"),
+    )
+    strings = [i for i, f in enumerate(fields) if isinstance(f.dataType, StringType)]
+    names = F.element_at(F.array(*[F.lit(f.name) for f in fields]), F.col("col") + 1)
+    is_string = F.col("col").isin(*strings) if strings else F.lit(False)
+    # Every row gives one cell per column, so a column's cell count is the row count.
+    return per_col.select(
         F.lit(name).alias("table_name"),
-        F.col("e.column_name").alias("column_name"),
+        names.alias("column_name"),
         F.col("rows").cast("bigint").alias("rows"),
-        F.col("e.nulls").cast("bigint").alias("nulls"),
-        F.col("e.blanks").cast("bigint").alias("blanks"),
-        F.col("e.distinct_values").cast("bigint").alias("distinct_values"),
-        F.col("e.min_length").cast("int").alias("min_length"),
-        F.col("e.max_length").cast("int").alias("max_length"),
+        F.col("nulls").cast("bigint").alias("nulls"),
+        F.when(is_string, F.col("blanks_any")).otherwise(0).cast("bigint").alias("blanks"),
+        F.col("distinct_values").cast("bigint").alias("distinct_values"),
+        F.col("min_length").cast("int").alias("min_length"),
+        F.col("max_length").cast("int").alias("max_length"),
     )
 
 

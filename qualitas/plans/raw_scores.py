@@ -96,11 +96,10 @@ def flag_tables(tables: Mapping[str, DataFrame], rules: list[D.Rule]) -> dict[tu
 
 def write_flag_tables(flags: Mapping[tuple[str, str], DataFrame], out_dir: str) -> dict[tuple[str, str], str]:
     """Write each flag table to ``<out_dir>/<dimension>/<table>``; return the paths."""
-    paths = {}
-    for (dim, name), df in flags.items():
-        path = f"{out_dir}/{dim.lower()}/{name}"
-        storage.write_table(df, path)
-        paths[(dim, name)] = path
+    paths = {(dim, name): f"{out_dir}/{dim.lower()}/{name}" for (dim, name) in flags}
+    storage.run_concurrently(
+        [lambda df=df, path=paths[k]: storage.write_table(df, path) for k, df in flags.items()]
+    )
     return paths
 
 
@@ -133,9 +132,11 @@ def dictionary_flags(spark: SparkSession, root: str, out_dir: str | None = None)
     """
     tables, rules = _inputs(spark, root)
     out_dir = out_dir or storage.job_dir(spark, "dictionary_flags", root)
-    paths = write_flag_tables(flag_tables(tables, rules), out_dir)
+    flags = flag_tables(tables, rules)
+    paths = write_flag_tables(flags, out_dir)
     return _union([
-        flag_table_counts(dim, name, spark.read.parquet(path)) for (dim, name), path in paths.items()
+        flag_table_counts(dim, name, spark.read.schema(flags[(dim, name)].schema).parquet(path))
+        for (dim, name), path in paths.items()
     ])
 
 
@@ -219,12 +220,17 @@ def raw_entity_uniqueness(spark: SparkSession, root: str) -> DataFrame:
         )
         flagged_keys.append(per_key.where(F.col("dup") == 1).select(KEY))
     per_table = _union(parts)
-    duplicated = _union(flagged_keys).distinct().agg(F.count(F.lit(1)).alias("duplicated"))
-    largest = per_table.agg(F.max("total_entities").alias("total_entities"))
-    overall = largest.crossJoin(duplicated).select(
+    # The dataset row: the largest table's entities, less every entity flagged
+    # in any table.  Both inputs are single-row aggregates, combined by a union.
+    duplicated = _union(flagged_keys).distinct().agg(F.count(F.lit(1)).alias("dup"))
+    largest = per_table.agg(F.max("total_entities").alias("largest"))
+    parts_overall = largest.select("largest", F.lit(0).cast("bigint").alias("dup")).unionByName(
+        duplicated.select(F.lit(None).cast("bigint").alias("largest"), "dup")
+    )
+    overall = parts_overall.agg(F.max("largest").alias("largest"), F.sum("dup").alias("dup")).select(
         F.lit(None).cast("string").alias("table_name"),
-        (F.col("total_entities") - F.col("duplicated")).alias("unique_entities"),
-        "total_entities",
+        (F.col("largest") - F.col("dup")).alias("unique_entities"),
+        F.col("largest").alias("total_entities"),
     )
     out = per_table.unionByName(overall)
     return out.select(

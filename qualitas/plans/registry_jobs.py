@@ -83,27 +83,28 @@ def date_order_violations(spark: SparkSession, root: str) -> DataFrame:
         F.max(valid("birth_date")).alias("birth"), F.min(valid("death_date")).alias("death")
     )
     dated = diagnoses.select(KEY, valid("diagnosis_date").alias("d")).where(F.col("d").isNotNull())
-    per_diag = dated.join(life, KEY).agg(
-        F.count_if(F.col("birth").isNotNull()).alias("birth_checked"),
-        F.count_if(F.col("d") < F.col("birth")).alias("birth_violating"),
-        F.count_if(F.col("death").isNotNull()).alias("death_checked"),
-        F.count_if(F.col("d") > F.col("death")).alias("death_violating"),
+    per_diag = dated.join(life, KEY)
+    before_birth = per_diag.agg(
+        F.lit("diagnosis_before_birth").alias("rule"),
+        F.count_if(F.col("birth").isNotNull()).alias("checked_rows"),
+        F.count_if(F.col("d") < F.col("birth")).alias("violating_rows"),
     )
-    spans = treatments.select(valid("start_date").alias("s"), valid("end_date").alias("e"))
-    per_treat = spans.agg(
-        F.count_if(F.col("s").isNotNull() & F.col("e").isNotNull()).alias("treat_checked"),
-        F.count_if(F.col("e") < F.col("s")).alias("treat_violating"),
+    after_death = per_diag.agg(
+        F.lit("diagnosis_after_death").alias("rule"),
+        F.count_if(F.col("death").isNotNull()).alias("checked_rows"),
+        F.count_if(F.col("d") > F.col("death")).alias("violating_rows"),
     )
-    both = per_diag.crossJoin(per_treat)
-    rules = F.array(
-        F.struct(F.lit("diagnosis_before_birth").alias("rule"), F.col("birth_checked").alias("c"), F.col("birth_violating").alias("v")),
-        F.struct(F.lit("diagnosis_after_death").alias("rule"), F.col("death_checked").alias("c"), F.col("death_violating").alias("v")),
-        F.struct(F.lit("treatment_end_before_start").alias("rule"), F.col("treat_checked").alias("c"), F.col("treat_violating").alias("v")),
+    spans = treatments.select(valid("start_date").alias("s"), valid("end_date").alias("e"))
+    end_first = spans.agg(
+        F.lit("treatment_end_before_start").alias("rule"),
+        F.count_if(F.col("s").isNotNull() & F.col("e").isNotNull()).alias("checked_rows"),
+        F.count_if(F.col("e") < F.col("s")).alias("violating_rows"),
     )
-    return both.select(F.explode(rules).alias("r")).select(
-        F.col("r.rule").alias("rule"),
-        F.col("r.c").cast("bigint").alias("checked_rows"),
-        F.col("r.v").cast("bigint").alias("violating_rows"),
+    out = before_birth.unionByName(after_death).unionByName(end_first)
+    return out.select(
+        "rule",
+        F.col("checked_rows").cast("bigint").alias("checked_rows"),
+        F.col("violating_rows").cast("bigint").alias("violating_rows"),
     )
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,20 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/{OUTPUT_FOLDER}/{job}/{tag}"
 
 
+def run_concurrently(tasks: Sequence[Callable[[], object]], threads: int = 4) -> list[object]:
+    """Run independent Spark actions from a few threads; results in task order.
+
+    Spark's scheduler accepts jobs from several threads at once, so small
+    independent writes overlap instead of queueing behind each other.  The
+    first failure is raised after all tasks have finished.
+    """
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    return [f.result() for f in futures]
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what was there."""
     df.write.mode("overwrite").parquet(path)
