@@ -204,3 +204,80 @@ def entity_rollup(df: DataFrame, checks: Sequence[Check], key: str) -> DataFrame
     lower = sum((F.col(f"lo{i}") for i in range(len(checks))), F.lit(0))
     upper = sum((F.col(f"hi{i}") for i in range(len(checks))), F.lit(0))
     return per_key.select(key, lower.alias("lower"), upper.alias("upper"))
+
+
+# ------------------------------------------------------------ flag makers
+#
+# Each returns a wide flag table: the key column plus one 0/1 column per
+# checked column, one row per source row, in a single projection.
+
+
+def _flag_table(df: DataFrame, key: str, conditions: Mapping[str, str]) -> DataFrame:
+    if key not in df.columns:
+        raise ValueError(f"table has no key column {key!r}")
+    if key in conditions:
+        raise ValueError(f"the key column {key!r} cannot also be a flag column")
+    return df.select(
+        F.col(C.quote(key)),
+        *[F.expr(f"CAST({sql} AS INT)").alias(name) for name, sql in conditions.items()],
+    )
+
+
+def _types(df: DataFrame) -> dict:
+    return {f.name: f.dataType for f in df.schema.fields}
+
+
+def flag_populated(df: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
+    """1 where a required column is filled (not NULL, NaN or blank text)."""
+    types = _types(df)
+    return _flag_table(df, key, {c: f"NOT {C.missing_sql(C.quote(c), types[c])}" for c in required})
+
+
+def flag_type(df: DataFrame, key: str, types_by_column: Mapping[str, str]) -> DataFrame:
+    """1 where a value has its declared type (numeric, date, link, boolean, string)."""
+    types = _types(df)
+    return _flag_table(
+        df, key, {c: C.type_sql(C.quote(c), types[c], t) for c, t in types_by_column.items()}
+    )
+
+
+def flag_allowed_values(df: DataFrame, key: str, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
+    """1 where a dropdown value is one of its allowed values (exact match)."""
+    types = _types(df)
+    return _flag_table(df, key, {c: C.allowed_sql(C.quote(c), types[c], v) for c, v in allowed.items()})
+
+
+def flag_range(
+    df: DataFrame,
+    key: str,
+    ranges: Mapping[str, tuple[str | None, str | None]],
+    data_types: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """1 where a value lies within its inclusive (min, max); NULL bounds are open."""
+    types = _types(df)
+    data_types = data_types or {}
+    return _flag_table(
+        df,
+        key,
+        {c: C.range_sql(C.quote(c), types[c], data_types.get(c), lo, hi) for c, (lo, hi) in ranges.items()},
+    )
+
+
+def apply_dictionary(
+    tables: Mapping[str, DataFrame], key: str, rules: Sequence[Rule]
+) -> dict[str, dict[str, DataFrame]]:
+    """Wide flag tables of every dimension: ``{dimension: {table: flags}}``.
+
+    Completeness holds populated checks of required columns, Validity type or
+    dropdown checks, Accuracy range checks.  Tables without a rule for a
+    dimension are left out of it.  The key indexes the wide tables, so rules on
+    the key column itself are not among their variables.
+    """
+    kinds = {"Completeness": ["populated"], "Validity": ["type", "dropdown"], "Accuracy": ["range"]}
+    out: dict[str, dict[str, DataFrame]] = {dim: {} for dim in kinds}
+    for name, df in tables.items():
+        for dim, wanted in kinds.items():
+            checks = [c for c in table_checks(df, rules_for(rules, name, df), wanted) if c.rule.variable != key]
+            if checks:
+                out[dim][name] = _flag_table(df, key, {c.rule.variable: c.sql for c in checks})
+    return {dim: flags for dim, flags in out.items() if flags}
