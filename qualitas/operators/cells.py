@@ -89,9 +89,23 @@ def entity_summary(flags: DataFrame, key: str = "pnum") -> DataFrame:
         (F.min("record_no") != F.max("record_no")).alias("repeated"),
         F.coalesce(F.sum(_flag_value()), F.lit(0.0)).alias("p"),
         F.count(_flag_value()).alias("k"),
+        F.count(F.lit(1)).alias("cells"),
     )
 
 
+def summed_by_table_from(summary: DataFrame) -> DataFrame:
+    """Table scores of ``summed_by_table`` from an ``entity_summary``.
+
+    Lets one job derive table and overall scores from a single aggregate of
+    the flags instead of scanning them twice.
+    """
+    agg = summary.groupBy(SNAP, DIM, TABLE).agg(
+        F.sum("p").alias("passed_cells"),
+        F.sum("cells").alias("total_cells"),
+    )
+    return agg.withColumn("score", percent(F.col("passed_cells"), F.col("total_cells")))
+
+
 def variable_counts(flags: DataFrame) -> DataFrame:
     """Distinct (table, variable) pairs per snapshot and dimension."""
     return (
@@ -102,13 +116,14 @@ def variable_counts(flags: DataFrame) -> DataFrame:
     )
 
 
-def summed_overall(flags: DataFrame, key: str = "pnum") -> DataFrame:
+def summed_overall(flags: DataFrame, key: str = "pnum", summary: DataFrame | None = None) -> DataFrame:
     """Overall completeness or accuracy per snapshot and dimension.
 
     Keys are aligned across tables (NULL being one entity); blank or absent
     cells take the dimension's fill value.  Refused snapshots are left out.
+    ``summary`` may pass an ``entity_summary`` of ``flags`` already built.
     """
-    per_table = entity_summary(flags, key)
+    per_table = summary if summary is not None else entity_summary(flags, key)
     per_entity = per_table.groupBy(SNAP, DIM, key).agg(
         F.max(F.col("repeated").cast("int")).alias("repeated"),
         F.sum("p").alias("p"),
