@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitas.functions.checks import date_text
-from qualitas.operators import labs, patients
+from qualitas.operators import labs, matching, patients
 from qualitas.sources import storage
 from qualitas.sources.tables import SCHEMAS, read_table
 from qualitas.streaming import lab_feed
@@ -70,6 +70,11 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return patients.identity_clusters(read_table(spark, root, "patients"), KEY)
 
 
+def patient_match_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn how far one person's registrations differ; score candidate id pairs."""
+    return matching.match_model(read_table(spark, root, "patients"), KEY)
+
+
 def date_order_violations(spark: SparkSession, root: str) -> DataFrame:
     """Cross-table date checks: diagnosis before birth or after death, treatment end before start."""
     registry = read_table(spark, root, "patients")
