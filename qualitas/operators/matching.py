@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualitas.operators.patients import latest_registrations, name_key, present
+from qualitas.sources.storage import shared_dir
 
 FIELDS = ("given_name", "family_name", "birth_date", "sex", "postcode")
 # Blocking keys: registrations sharing all fields of a key become candidates.
@@ -203,7 +204,11 @@ def match_model(patients: DataFrame, key: str = "pnum", iterations: int = 200) -
     ``match_probability``, and the fitted ``m`` and average ``u`` per field as
     maps, so a reader sees how far registrations of one person may differ.
     """
-    regs = comparable_registrations(patients, key)
+    # The normalized registrations (one row per id) feed every later step;
+    # checkpointing them to the shared folder computes the name normalization
+    # once and cuts the lineage.
+    shared_dir(patients.sparkSession)
+    regs = comparable_registrations(patients, key).checkpoint()
     compared = compare_pairs(candidate_pairs(regs, key), regs, key)
     sizes = regs.agg(F.count(F.lit(1)).alias("ids"), *[F.count(f).alias(f) for f in FIELDS]).collect()[0]
     for f in FIELDS:
