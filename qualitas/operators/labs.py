@@ -31,14 +31,20 @@ def registered_keys(patients: DataFrame, key: str = "pnum") -> DataFrame:
 
 
 def match_reason(labs: DataFrame, patients: DataFrame, key: str = "pnum") -> DataFrame:
-    """``labs`` with ``reason``: no_pnum, placeholder, unregistered or NULL (matched)."""
-    joined = labs.join(registered_keys(patients, key), key, "left")
-    reason = (
-        F.when(F.col(key).isNull(), "no_pnum")
-        .when(F.col(key) == PLACEHOLDER_PNUM, "placeholder")
-        .when(F.col("_registered").isNull(), "unregistered")
+    """``labs`` with ``reason``: no_pnum, placeholder, unregistered or NULL (matched).
+
+    Rows whose reason needs no lookup (NULL or placeholder id, a hot key in a
+    large feed) bypass the join; only the other rows are matched against the
+    registered ids.
+    """
+    known = labs.where(F.col(key).isNull() | (F.col(key) == PLACEHOLDER_PNUM)).withColumn(
+        "reason", F.when(F.col(key).isNull(), F.lit("no_pnum")).otherwise(F.lit("placeholder"))
+    )
+    keyed = labs.where(F.col(key).isNotNull() & (F.col(key) != PLACEHOLDER_PNUM))
+    looked_up = keyed.join(registered_keys(patients, key), key, "left").select(
+        *labs.columns, F.when(F.col("_registered").isNull(), F.lit("unregistered")).alias("reason")
     )
-    return joined.withColumn("reason", reason).drop("_registered")
+    return known.select(*labs.columns, "reason").unionByName(looked_up)
 
 
 def orphan_results(labs: DataFrame, patients: DataFrame, key: str = "pnum") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitas.functions.checks import numeric_text
-from qualitas.operators.labs import PLACEHOLDER_PNUM, is_late, registered_keys
+from qualitas.operators.labs import is_late, match_reason
 from qualitas.sources.storage import current_version, write_next_version, write_table
 
 DAY = "received_day"
@@ -29,8 +29,8 @@ DAY = "received_day"
 def daily_counts(rows: DataFrame, patients: DataFrame, key: str = "pnum") -> DataFrame:
     """Daily counts over stored feed rows (one row per UTC day of receipt)."""
     feed = rows.drop("batch") if "batch" in rows.columns else rows
-    joined = feed.join(registered_keys(patients, key), key, "left")
-    unmatched = F.col(key).isNull() | (F.col(key) == PLACEHOLDER_PNUM) | F.col("_registered").isNull()
+    joined = match_reason(feed, patients, key)
+    unmatched = F.col("reason").isNotNull()
     per_day = joined.groupBy(DAY).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("result_id").alias("distinct_results"),
