@@ -22,6 +22,9 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from qualitas.sources.tables import require_flag_schema
 
+# Upper bound on the (table, variable) pairs read to the driver to pivot.
+MAX_VARIABLES = 100_000
+
 
 def _check_tables(tables: Mapping[str, DataFrame]) -> None:
     if not tables:
@@ -101,3 +104,46 @@ def cell_flags_from_tables(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def variable_positions(
+    flag_sets: Mapping[str, Mapping[str, DataFrame]],
+    spark,
+    key: str = "pnum",
+    table: str | None = None,
+) -> DataFrame:
+    """Scored variables of wide flag tables, in column order, from schemas alone.
+
+    ``flag_sets`` maps a dimension to its tables.  The key and
+    ``is_duplicate`` are not variables, so uniqueness lists none.  No data is
+    read: the list comes from the DataFrame schemas.
+    """
+    rows = [
+        (dim, name, position, column)
+        for dim, tables in flag_sets.items()
+        for name, df in tables.items()
+        if table is None or name == table
+        for position, column in enumerate(c for c in variables_of(df, key) if c != "is_duplicate")
+    ]
+    return spark.createDataFrame(rows, "dimension string, table_name string, position int, variable string")
+
+
+def wide_tables(cell_flags: DataFrame, key: str = "pnum") -> dict[str, DataFrame]:
+    """Long cell flags of one snapshot and dimension back to wide tables.
+
+    One row per record with one flag column per variable.  The variable list
+    of each table is schema-sized, so it is read once and passed to ``pivot``.
+    """
+    pairs = cell_flags.select("table_name", "variable").distinct().limit(MAX_VARIABLES + 1).collect()
+    if len(pairs) > MAX_VARIABLES:
+        raise ValueError(f"more than {MAX_VARIABLES} variables; pivoting them is not a wide table")
+    by_table: dict[str, list[str]] = {}
+    for r in pairs:
+        by_table.setdefault(r["table_name"], []).append(r["variable"])
+    out = {}
+    for name, variables in sorted(by_table.items()):
+        rows = cell_flags.where(F.col("table_name") == F.lit(name))
+        out[name] = (
+            rows.groupBy(key, "record_no").pivot("variable", sorted(variables)).agg(F.first("flag")).drop("record_no")
+        )
+    return out

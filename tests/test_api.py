@@ -48,3 +48,23 @@ def test_load_snapshot_and_write_report(spark, sf001, tmp_path):
     assert uniq.count() > 0
     paths = write_report({"counts": snap.groupBy("snapshot_date").count()}, str(tmp_path))
     assert spark.read.parquet(paths["counts"]).count() == 1
+
+
+def test_scorecard_dimension_choice_and_wide_round_trip(spark, sf001):
+    from qualitas.operators import results
+    from qualitas.operators.flags import variable_positions, wide_tables
+    from qualitas.sources.tables import read_table
+
+    dup, flags = read_table(spark, sf001, "dup_flags"), read_table(spark, sf001, "cell_flags")
+    only = results.scored_table(dup, flags, dimensions=["Validity"])
+    assert {r[0] for r in only.select("dimension").distinct().collect()} == {"Validity"}
+    day = datetime.date(2024, 9, 30)
+    snap = load_snapshot(spark, sf001, day, "Completeness")
+    wide = wide_tables(snap)
+    assert set(wide) == {r[0] for r in snap.select("table_name").distinct().collect()}
+    back = cell_flags_from_tables(wide, "Completeness", "pnum", day)
+    before = {r[0]: (r[1], r[2]) for r in cells.completeness_by_table(snap).select("table_name", "passed_cells", "total_cells").collect()}
+    after = {r[0]: (r[1], r[2]) for r in cells.completeness_by_table(back).select("table_name", "passed_cells", "total_cells").collect()}
+    assert before == after
+    positions = variable_positions({"Completeness": wide}, spark).collect()
+    assert len(positions) == sum(len(df.columns) - 1 for df in wide.values())
