@@ -15,11 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DataType,
     DateType,
-    DecimalType,
     DoubleType,
     FloatType,
     NumericType,
@@ -223,11 +221,3 @@ def clean_flag(flag: Column) -> Column:
 def percent(passed: Column, total: Column) -> Column:
     """passed / total * 100 as a double, NULL when total is 0 or NULL."""
     return F.try_divide(passed.cast("double"), total.cast("double")) * F.lit(100.0)
-
-
-def is_number_type(dtype: DataType) -> bool:
-    return isinstance(dtype, (NumericType, DecimalType))
-
-
-def is_array_type(dtype: DataType) -> bool:
-    return isinstance(dtype, ArrayType)

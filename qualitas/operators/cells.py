@@ -39,7 +39,6 @@ TABLE = "table_name"
 VAR = "variable"
 
 ENTITY_GRAIN = ("Completeness", "Accuracy")
-FILL = {"Completeness": 0.0, "Validity": 1.0, "Accuracy": 1.0}
 
 
 def of_dimension(cell_flags: DataFrame, dimension: str) -> DataFrame:

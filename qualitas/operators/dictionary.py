@@ -29,14 +29,6 @@ from qualitas.functions import checks as C
 # not a dictionary but data, and should be joined instead.
 MAX_RULES = 100_000
 
-DIMENSION_OF_CHECK = {
-    "populated": "Completeness",
-    "type": "Validity",
-    "dropdown": "Validity",
-    "range": "Accuracy",
-}
-
-
 @dataclass(frozen=True)
 class Rule:
     table_name: str

@@ -69,8 +69,3 @@ def flag_duplicates(
         *[rows[c] for c in df.columns],
         (rows[ROW_ID] != F.col("_qualitas_first")).alias(flag),
     )
-
-
-def distinct_identifiers(df: DataFrame, id_cols: Sequence[str]) -> DataFrame:
-    """One row per identifier tuple (NULLs equal), with its row count."""
-    return df.groupBy(*id_cols).agg(F.count(F.lit(1)).alias("rows"))

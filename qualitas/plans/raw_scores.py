@@ -32,7 +32,7 @@ def _inputs(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], list[
     return tables, rules
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -134,7 +134,7 @@ def dictionary_flags(spark: SparkSession, root: str, out_dir: str | None = None)
     out_dir = out_dir or storage.job_dir(spark, "dictionary_flags", root)
     flags = flag_tables(tables, rules)
     paths = write_flag_tables(flags, out_dir)
-    return _union([
+    return union_all([
         flag_table_counts(dim, name, spark.read.schema(flags[(dim, name)].schema).parquet(path))
         for (dim, name), path in paths.items()
     ])
@@ -151,12 +151,12 @@ def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of every raw column."""
-    return _union([profile.column_profile(n, df) for n, df in read_raw(spark, root).items()])
+    return union_all([profile.column_profile(n, df) for n, df in read_raw(spark, root).items()])
 
 
 def exact_repeat_rows(spark: SparkSession, root: str) -> DataFrame:
     """Whole-row repeats per raw extract."""
-    return _union([profile.exact_repeat_rows(n, df) for n, df in read_raw(spark, root).items()])
+    return union_all([profile.exact_repeat_rows(n, df) for n, df in read_raw(spark, root).items()])
 
 
 # ------------------------------------------------------------------- scores
@@ -170,9 +170,9 @@ def raw_record_uniqueness(spark: SparkSession, root: str) -> DataFrame:
         ids = D.identifier(rules, name, df)
         if not ids:
             continue
-        stats = _identifier_counts(df, ids)
+        stats = identifier_counts(df, ids)
         parts.append(stats.select(F.lit(name).alias("table_name"), "unique_records", "total_records"))
-    per_table = _union(parts)
+    per_table = union_all(parts)
     overall = per_table.agg(
         F.lit(None).cast("string").alias("table_name"),
         F.sum("unique_records").alias("unique_records"),
@@ -187,7 +187,7 @@ def raw_record_uniqueness(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _identifier_counts(df: DataFrame, ids: list[str]) -> DataFrame:
+def identifier_counts(df: DataFrame, ids: list[str]) -> DataFrame:
     """Distinct identifier tuples and rows of one table, as one row."""
     per_id = df.groupBy(*ids).agg(F.count(F.lit(1)).alias("n"))
     return per_id.agg(
@@ -219,10 +219,10 @@ def raw_entity_uniqueness(spark: SparkSession, root: str) -> DataFrame:
             ).select(F.lit(name).alias("table_name"), "unique_entities", "total_entities")
         )
         flagged_keys.append(per_key.where(F.col("dup") == 1).select(KEY))
-    per_table = _union(parts)
+    per_table = union_all(parts)
     # The dataset row: the largest table's entities, less every entity flagged
     # in any table.  Both inputs are single-row aggregates, combined by a union.
-    duplicated = _union(flagged_keys).distinct().agg(F.count(F.lit(1)).alias("dup"))
+    duplicated = union_all(flagged_keys).distinct().agg(F.count(F.lit(1)).alias("dup"))
     largest = per_table.agg(F.max("total_entities").alias("largest"))
     parts_overall = largest.select("largest", F.lit(0).cast("bigint").alias("dup")).unionByName(
         duplicated.select(F.lit(None).cast("bigint").alias("largest"), "dup")
@@ -276,7 +276,7 @@ def _validity_rollups(tables, rules) -> DataFrame:
                 (F.count(F.lit(1)) * F.lit(len(chosen))).alias("total"),
             ).select(F.lit(name).alias("table_name"), "passed_lower", "passed_upper", "total")
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def raw_validity_by_table(spark: SparkSession, root: str) -> DataFrame:
@@ -307,7 +307,7 @@ def raw_entity_completeness(spark: SparkSession, root: str) -> DataFrame:
             F.sum(missing).alias("missing_cells"),
         )
         parts.append(per_key)
-    merged = _union(parts).groupBy(KEY).agg(
+    merged = union_all(parts).groupBy(KEY).agg(
         F.count(F.lit(1)).cast("int").alias("tables_present"),
         F.sum("required_cells").cast("bigint").alias("required_cells"),
         F.sum("missing_cells").cast("bigint").alias("missing_cells"),
