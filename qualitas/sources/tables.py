@@ -87,6 +87,36 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def _compatible(actual: DataType, declared: DataType) -> bool:
+    if actual == declared:
+        return True
+    numeric = (NumericType, BooleanType)
+    return isinstance(actual, numeric) and isinstance(declared, numeric)
+
+
+def read_table_checked(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table and hold it to its declared schema, failing on a mismatch.
+
+    A declared read schema alone would fill a missing column with NULLs; this
+    compares the files' own schema first.  Numeric and boolean columns may
+    arrive in another numeric type and are cast; anything else must match.
+    """
+    declared = SCHEMAS[name]
+    found = spark.read.parquet(table_path(root, name))
+    actual = {f.name: f.dataType for f in found.schema.fields}
+    problems = []
+    for field in declared.fields:
+        if field.name not in actual:
+            problems.append(f"{name} lacks column {field.name!r}")
+        elif not _compatible(actual[field.name], field.dataType):
+            problems.append(
+                f"{name}.{field.name} is {actual[field.name].simpleString()}, expected {field.dataType.simpleString()}"
+            )
+    if problems:
+        raise ValueError("; ".join(problems))
+    return found.select(*[found[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 def read_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four raw extracts, keyed by table name, in dictionary order."""
     return {name: read_table(spark, root, name) for name in RAW_TABLES}

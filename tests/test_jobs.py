@@ -148,3 +148,24 @@ def test_approximate_quantiles_within_rank_error(spark, sf001):
             at_or_below = sum(x <= v for x in vals)
             assert below <= q * n + 0.01 * n + 1
             assert at_or_below >= q * n - 0.01 * n - 1
+
+
+def test_flag_scoring_rejects_bad_deliveries(spark, sf001, tmp_path):
+    good = {n: read_table(spark, sf001, n) for n in ("dup_flags", "cell_flags", "snapshot_sources")}
+    no_key = tmp_path / "no_key"
+    good["dup_flags"].drop("pnum").write.parquet(str(no_key / "dup_flags.parquet"))
+    good["cell_flags"].write.parquet(str(no_key / "cell_flags.parquet"))
+    good["snapshot_sources"].write.parquet(str(no_key / "snapshot_sources.parquet"))
+    with pytest.raises(ValueError, match="pnum"):
+        scoring_jobs.flag_snapshot_scoring(spark, str(no_key), str(tmp_path / "out1"))
+    text_flag = tmp_path / "text_flag"
+    good["dup_flags"].write.parquet(str(text_flag / "dup_flags.parquet"))
+    good["cell_flags"].withColumn("flag", F.col("flag").cast("string")).write.parquet(str(text_flag / "cell_flags.parquet"))
+    good["snapshot_sources"].write.parquet(str(text_flag / "snapshot_sources.parquet"))
+    with pytest.raises(ValueError, match="flag"):
+        scoring_jobs.flag_snapshot_scoring(spark, str(text_flag), str(tmp_path / "out2"))
+    int_flag = tmp_path / "int_flag"
+    good["dup_flags"].write.parquet(str(int_flag / "dup_flags.parquet"))
+    good["cell_flags"].withColumn("flag", F.col("flag").try_cast("int")).write.parquet(str(int_flag / "cell_flags.parquet"))
+    good["snapshot_sources"].write.parquet(str(int_flag / "snapshot_sources.parquet"))
+    assert scoring_jobs.flag_snapshot_scoring(spark, str(int_flag), str(tmp_path / "out3")).count() > 0
