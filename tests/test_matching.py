@@ -36,3 +36,18 @@ def test_exact_duplicates_score_as_matches(spark, data_dir):
     assert all(r["match_probability"] < 0.5 for r in differ)
     m, u = scored[0]["m"], scored[0]["u"]
     assert all(m[f] > u[f] for f in ("given_name", "family_name", "birth_date"))
+
+
+def test_no_candidates_gives_no_rows(spark):
+    import datetime
+
+    from qualitas.sources.tables import SCHEMAS
+
+    stamp = datetime.datetime(2024, 1, 1)
+    # Two made-up registrations of different people: no blocking key is shared.
+    rows = [
+        (1, "S01", "Ann", "Lee", "F", "1980-01-01", None, "1000", None, "Consented", stamp, stamp, None),
+        (2, "S02", "Bo", "Kim", "M", "1990-02-02", None, "2000", None, "Consented", stamp, stamp, None),
+    ]
+    table = spark.createDataFrame(rows, SCHEMAS["patients"])
+    assert matching.match_model(table).count() == 0
