@@ -131,7 +131,7 @@ def dictionary_flags(spark: SparkSession, root: str, out_dir: str | None = None)
     counts cannot disagree.
     """
     tables, rules = _inputs(spark, root)
-    out_dir = out_dir or storage.job_dir(spark, "dictionary_flags", root)
+    out_dir = storage.claim(spark, out_dir or storage.job_dir(spark, "dictionary_flags", root))
     flags = flag_tables(tables, rules)
     paths = write_flag_tables(flags, out_dir)
     return union_all([

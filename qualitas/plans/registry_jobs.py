@@ -46,7 +46,7 @@ def lab_results_latest(spark: SparkSession, root: str, out_dir: str | None = Non
     same feed again leaves its content unchanged.
     """
     incoming = read_table(spark, root, "lab_results")
-    target = out_dir or storage.job_dir(spark, "lab_results_latest", root)
+    target = storage.claim(spark, out_dir or storage.job_dir(spark, "lab_results_latest", root))
     return storage.merge_versioned(spark, incoming, target, labs.latest_results)
 
 
@@ -56,7 +56,7 @@ def patients_latest(spark: SparkSession, root: str, out_dir: str | None = None)
     Rows without a patient id are set aside in their own table for review.
     """
     extract = read_table(spark, root, "patients")
-    target = out_dir or storage.job_dir(spark, "patients_latest", root)
+    target = storage.claim(spark, out_dir or storage.job_dir(spark, "patients_latest", root))
     storage.write_table(extract.where(F.col(KEY).isNull()), f"{target}/set_aside")
     incoming = patients.latest_registrations(extract, KEY)
     order = [F.col("updated_at")]
@@ -131,7 +131,7 @@ def lab_stream_daily_quality(
     the session's shared folder), so a second run resumes where the first
     stopped.  ``feed`` names another folder of lab messages to watch.
     """
-    out_dir = out_dir or storage.job_dir(spark, "lab_stream_daily_quality", root)
+    out_dir = storage.claim(spark, out_dir or storage.job_dir(spark, "lab_stream_daily_quality", root))
     registered = read_table(spark, root, "patients")
     query = lab_feed.start_daily_quality(
         spark, feed or feed_glob(root, "lab_results"), SCHEMAS["lab_results"], registered, out_dir

@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_FOLDER = "qualitas-jobs"
+OUTPUT_FOLDER = "qualitas-results"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,6 +39,27 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+MARKER = "_qualitas_output"
+
+
+def claim(spark: SparkSession, folder: str) -> str:
+    """Mark ``folder`` as this library's output, refusing anyone else's data.
+
+    Reruns replace earlier results in place, so a job only writes into a
+    folder that is new, empty, already carries this library's marker, or lies
+    in the library's own area of the shared folder.
+    """
+    fs, hpath, jvm = _filesystem(spark, folder)
+    marker = jvm.org.apache.hadoop.fs.Path(hpath, MARKER)
+    own_area = folder.startswith(f"{shared_dir(spark)}/{OUTPUT_FOLDER}/")
+    if not own_area and fs.exists(hpath) and not fs.exists(marker) and len(fs.listStatus(hpath)) > 0:
+        raise ValueError(f"{folder} holds files this library did not write; choose another output folder")
+    if not fs.exists(marker):
+        fs.mkdirs(hpath)
+        fs.create(marker, True).close()
+    return folder
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable output folder for one job over one source folder."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]

@@ -169,3 +169,12 @@ def test_flag_scoring_rejects_bad_deliveries(spark, sf001, tmp_path):
     good["cell_flags"].withColumn("flag", F.col("flag").try_cast("int")).write.parquet(str(int_flag / "cell_flags.parquet"))
     good["snapshot_sources"].write.parquet(str(int_flag / "snapshot_sources.parquet"))
     assert scoring_jobs.flag_snapshot_scoring(spark, str(int_flag), str(tmp_path / "out3")).count() > 0
+
+
+def test_foreign_folder_is_refused(spark, sf001, tmp_path):
+    foreign = tmp_path / "someone_elses"
+    foreign.mkdir()
+    (foreign / "notes.txt").write_text("kept")
+    with pytest.raises(ValueError):
+        registry_jobs.lab_results_latest(spark, sf001, str(foreign))
+    assert (foreign / "notes.txt").read_text() == "kept"
