@@ -178,3 +178,25 @@ def test_foreign_folder_is_refused(spark, sf001, tmp_path):
     with pytest.raises(ValueError):
         registry_jobs.lab_results_latest(spark, sf001, str(foreign))
     assert (foreign / "notes.txt").read_text() == "kept"
+
+
+def test_stored_report_tables_match_queries(spark, sf001, tmp_path):
+    from qualitas.plans import flag_scores
+
+    out = str(tmp_path / "report")
+    scoring_jobs.flag_snapshot_scoring(spark, sf001, out)
+    for name, query in (
+        ("dataset_summary", flag_scores.dataset_summary),
+        ("table_status", flag_scores.table_status_breakdown),
+        ("overall_status", flag_scores.overall_status_breakdown),
+    ):
+        want = query(spark, sf001)
+        stored = spark.read.parquet(f"{out}/{name}").select(*want.columns)
+        ok, msg = same_rows(_rows(stored), _rows(want))
+        assert ok, (name, msg)
+    refused = {(r[0], r[1]): r[2] for r in spark.read.parquet(f"{out}/refused").select("snapshot_date", "dimension", "refused").collect()}
+    manifest = flag_scores.snapshot_manifest(spark, sf001)
+    expected = {}
+    for r in manifest.where(F.col("dimension").isin("Completeness", "Accuracy")).collect():
+        expected[(r["snapshot_date"], r["dimension"])] = expected.get((r["snapshot_date"], r["dimension"]), False) or r["refused"]
+    assert refused == expected
