@@ -293,6 +293,62 @@ def raw_validity_by_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def raw_validity_overall(spark: SparkSession, root: str) -> DataFrame:
+    """Dataset validity of the raw extracts over the patient-by-variable grid.
+
+    Each patient's rows are rolled up per variable (lower: all rows valid,
+    upper: any row valid); a patient with no row in a table passes that
+    table's variables, as in the overall validity of delivered flags.  The
+    grid is counted, not built: per table only key counts and sums travel.
+    """
+    tables, rules = _inputs(spark, root)
+    per_table, keys = [], []
+    for name, df in tables.items():
+        chosen = D.table_checks(df, D.rules_for(rules, name, df), KINDS["Validity"])
+        if KEY not in df.columns:
+            continue
+        keys.append(df.where(F.col(KEY).isNotNull()).select(KEY))
+        if not chosen:
+            continue
+        rolled = D.entity_rollup(df, chosen, KEY)
+        per_table.append(
+            rolled.agg(
+                F.coalesce(F.sum("lower"), F.lit(0)).alias("lower"),
+                F.coalesce(F.sum("upper"), F.lit(0)).alias("upper"),
+                (F.count(F.lit(1)) * F.lit(len(chosen))).alias("present_cells"),
+                F.lit(len(chosen)).alias("variables"),
+            )
+        )
+    sums = union_all(per_table).agg(
+        F.sum("lower").alias("lower"),
+        F.sum("upper").alias("upper"),
+        F.sum("present_cells").alias("present_cells"),
+        F.sum("variables").alias("n_variables"),
+    )
+    entities = union_all(keys).distinct().agg(F.count(F.lit(1)).alias("n_entities"))
+    # Two single-row aggregates combined by a union, not a join.
+    both = sums.select(
+        F.lit(None).cast("bigint").alias("n_entities"), "n_variables", "lower", "upper", "present_cells"
+    ).unionByName(
+        entities.select(
+            "n_entities",
+            *[F.lit(None).cast("bigint").alias(c) for c in ("n_variables", "lower", "upper", "present_cells")],
+        )
+    ).agg(*[F.max(c).alias(c) for c in ("n_entities", "n_variables", "lower", "upper", "present_cells")])
+    cells_total = F.col("n_entities") * F.col("n_variables")
+    absent = cells_total - F.col("present_cells")
+    lower = (F.col("lower") + absent).cast("bigint")
+    upper = (F.col("upper") + absent).cast("bigint")
+    return both.select(
+        F.col("n_entities").cast("bigint").alias("n_entities"),
+        F.col("n_variables").cast("bigint").alias("n_variables"),
+        lower.alias("passed_lower"),
+        upper.alias("passed_upper"),
+        percent(lower, cells_total).alias("score_lower"),
+        percent(upper, cells_total).alias("score_upper"),
+    )
+
+
 def raw_entity_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per patient, required raw cells and how many of them are missing."""
     tables, rules = _inputs(spark, root)
