@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_FOLDER = "qualitas-results"
+OUTPUT_FOLDER = "qualitas-store"
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -3,11 +3,12 @@
 The feed is read with ``readStream`` from a Parquet folder.  Each micro-batch
 is handled in ``foreachBatch``:
 
-1. its rows are stored under ``rows/batch=<id>`` (overwriting that batch id, so
-   a batch replayed after a restart replaces itself instead of doubling), and
-2. the daily counts of every day the batch touched are recomputed from all
-   stored rows of those days; the new version of the daily table keeps the
-   other days as they were and takes the recomputed ones.
+1. its rows are stored under ``rows/received_month=<m>/batch=<id>``
+   (overwriting that batch's folders, so a batch replayed after a restart
+   replaces itself instead of doubling), and
+2. the daily counts of every day the batch touched are recomputed from the
+   stored rows of those days' months only; the new version of the daily
+   table keeps the other days as they were and takes the recomputed ones.
 
 Distinct counts (results, whole-row repeats) are therefore exact per day, late
 rows update the day they belong to, and the streaming checkpoint makes a
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 
 from qualitas.functions.checks import numeric_text
 from qualitas.operators.labs import is_late, match_reason
-from qualitas.sources.storage import current_version, write_next_version, write_table
+from qualitas.sources.storage import current_version, write_next_version, write_partitions
 
 DAY = "received_day"
+MONTH = "received_month"
 
 
 def daily_counts(rows: DataFrame, patients: DataFrame, key: str = "pnum") -> DataFrame:
@@ -71,13 +73,22 @@ def start_daily_quality(
     rows_dir, daily_dir = f"{out_dir}/rows", f"{out_dir}/daily"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, f"{rows_dir}/batch={batch_id}")
-        stored = spark.read.parquet(rows_dir)
-        touched = stored.where(F.col("batch") == batch_id).select(DAY).distinct()
-        fresh = daily_counts(stored.join(touched, DAY, "left_semi"), patients)
+        staged = batch.withColumn(MONTH, F.date_format(DAY, "yyyy-MM")).withColumn("batch", F.lit(batch_id))
+        # Dynamic overwrite replaces only this batch's (month, batch) folders,
+        # so a replayed batch replaces itself.  Rebalancing by month writes few
+        # files per month; adaptive execution still splits a month too large
+        # for one task.
+        write_partitions(staged.hint("rebalance", MONTH), rows_dir, [MONTH, "batch"])
+        touched = staged.select(DAY, MONTH).distinct().collect()
+        months = sorted({r[MONTH] for r in touched})
+        days = spark.createDataFrame([(r[DAY],) for r in touched], f"{DAY} date")
+        # Only the months this batch touched are read back: partition pruning
+        # keeps the work proportional to the batch, not to the whole feed.
+        stored = spark.read.parquet(rows_dir).where(F.col(MONTH).isin(*months)).drop(MONTH)
+        fresh = daily_counts(stored.join(F.broadcast(days), DAY, "left_semi"), patients)
         current = current_version(spark, daily_dir)
         if current is not None:
-            kept = spark.read.parquet(current).join(touched, DAY, "left_anti")
+            kept = spark.read.parquet(current).join(F.broadcast(days), DAY, "left_anti")
             fresh = kept.unionByName(fresh)
         write_next_version(spark, fresh, daily_dir)
 
@@ -94,7 +105,7 @@ def read_daily(spark: SparkSession, out_dir: str, patients: DataFrame) -> DataFr
     """
     current = current_version(spark, f"{out_dir}/daily")
     if current is None:
-        rows = spark.read.parquet(f"{out_dir}/rows")
+        rows = spark.read.parquet(f"{out_dir}/rows").drop(MONTH)
         write_next_version(spark, daily_counts(rows, patients), f"{out_dir}/daily")
         current = current_version(spark, f"{out_dir}/daily")
     daily = spark.read.parquet(current)
