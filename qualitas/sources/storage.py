@@ -24,18 +24,24 @@ OUTPUT_FOLDER = "qualitas-store"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up locally if missing."""
+    """The session's shared checkpoint folder, set up locally if missing.
+
+    Also makes sure ``DataFrame.checkpoint()`` writes there: a folder named
+    only in the session conf is handed to the SparkContext as well.
+    """
+    context = spark.sparkContext
+    existing = context._jsc.sc().getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not existing.isDefined():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    existing = spark.sparkContext._jsc.sc().getCheckpointDir()
     if existing.isDefined():
         return existing.get().rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     folder = tempfile.mkdtemp(prefix="qualitas-")
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
 
 
