@@ -12,9 +12,11 @@ Two documents are linked when the Jaccard similarity of their sets of distinct
 3. In each band group every class is compared with the smallest one.  That joins
    real groups of copies with a number of pairs that grows with the group, not
    with its square.
-4. Band groups that still hold several components are searched in full, but only
-   between components and only for pairs whose minima agree well enough.
-5. Every link is confirmed on the two complete shingle sets.
+4. In band groups that still hold several components, links between components
+   are searched by prefixes.  With all shingles in one order, rare ones first, two
+   sets can only be similar enough if they share one of the first few of each.  So
+   documents that merely contain the same common text are never paired.
+5. Every pair is checked on its minima and then on the two complete shingle sets.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from .components import connected_components
 from .frames import map_batches
 from .words import Words, mix, slice_hashes, word_batches
 
-MINIMA, BAND, SEED = 128, 4, 20240229
+MINIMA, BAND, SEED, SLOT_BITS = 128, 4, 20240229, 18
 
 _random = np.random.default_rng(SEED)
 _FACTORS = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -116,6 +118,68 @@ def _confirmed(size: int, percent: int):
     return rows
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _slot_counts(size: int):
+    def rows(batch: pa.RecordBatch) -> Iterator[dict]:
+        for _, _, words in word_batches(batch["text"], lower=True):
+            slots, count = np.unique(_slots(shingles(words, size)[0]), return_counts=True)
+            yield {"slot": slots, "n": count}
+
+    return rows
+
+
+def _prefixes(size: int, percent: int, frequency):
+    """The rarest shingles of each text, as many as two similar sets can't both miss."""
+
+    def rows(batch: pa.RecordBatch) -> Iterator[dict]:
+        for begin, end, words in word_batches(batch["text"], lower=True):
+            hashes, bounds = shingles(words, size)
+            common = frequency.value[_slots(hashes)]
+            chosen, row = [], []
+            for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                order = np.lexsort((hashes[a:b], common[a:b]))
+                least_shared = -(-percent * (b - a) // 100)
+                chosen.append(hashes[a:b][order[: b - a - least_shared + 1]])
+                row.append(np.full(len(chosen[-1]), begin + i))
+            at = pa.array(np.concatenate(row))
+            yield {
+                "shingle": np.concatenate(chosen).view(np.int64),
+                "component": batch["component"].take(at),
+                "id": batch["id"].take(at),
+            }
+
+    return rows
+
+
+def _pairs_across(texts: DataFrame, size: int, percent: int, id_type: str) -> DataFrame:
+    """Pairs (a, b) from different components that can be similar enough.
+
+    ``texts`` has (id, component, text).  The order of the shingles comes from
+    counts in a table of fixed size; any order is right, a good one leaves few pairs.
+    """
+    counts = map_batches(texts.select("text"), _slot_counts(size), "slot long, n long")
+    counts = counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(1 << SLOT_BITS, np.int64)
+    frequency[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(frequency)
+    schema = f"shingle long, component {id_type}, id {id_type}"
+    holders = map_batches(texts, _prefixes(size, percent, shared), schema)
+    spread = holders.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    holders = holders.join(spread.where("least < most").select("shingle"), "shingle").checkpoint()
+
+    # Pairs of components first, so members of one large component are never compared with each other.
+    kinds = holders.select("shingle", "component").distinct()
+    one, two = (kinds.select("shingle", F.col("component").alias(f"component_{k}")) for k in "ab")
+    pairs = one.join(two, "shingle").where("component_a < component_b")
+    for k in "ab":
+        side = holders.select("shingle", F.col("component").alias(f"component_{k}"), F.col("id").alias(f"id_{k}"))
+        pairs = pairs.join(side, ["shingle", f"component_{k}"])
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
 def _agreement(a: str, b: str) -> Column:
     """How many of the minima of two rows agree in their last four bits."""
 
@@ -164,31 +228,28 @@ def near_duplicate_groups(
     candidates = seats.select("id").distinct()
     texts = texts.join(candidates, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
 
+    signatures = heads.join(candidates, "id").select("id", "nibbles").dropDuplicates(["id"]).checkpoint()
+
     def links(pairs: DataFrame) -> DataFrame:
-        sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        sides = sides.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        return map_batches(sides, _confirmed(size, percent), f"a {id_type}, b {id_type}")
+        for table, column in ((signatures, "nibbles"), (texts, "text")):
+            for k in "ab":
+                pairs = pairs.join(table.select(F.col("id").alias(k), F.col(column).alias(f"{column}_{k}")), k)
+            if column == "nibbles":
+                enough = _agreement("nibbles_a", "nibbles_b") >= least_agreement(percent)
+                pairs = pairs.where(enough).select("a", "b")
+        return map_batches(pairs, _confirmed(size, percent), f"a {id_type}, b {id_type}").checkpoint()
 
     to_head = seats.where("head < id").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    found = links(to_head).checkpoint()
+    found = links(to_head)
     groups = connected_components(found)
 
     placed = seats.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "band", "id", F.coalesce("component", "id").alias("component")
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    placed = placed.join(mixed.where("least < most").select("band"), "band").join(
-        heads.select("id", "nibbles").dropDuplicates(["id"]), "id"
-    )
-    placed = placed.checkpoint()
-    left = placed.select("band", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "nibbles")))
-    right = placed.select("band", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "nibbles")))
-    across = left.join(right, "band").where(
-        (F.col("component_a") < F.col("component_b")) & (_agreement("nibbles_a", "nibbles_b") >= least_agreement(percent))
-    )
-    across = across.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
-    across = across.join(to_head, ["a", "b"], "left_anti")
-    groups = connected_components(found.union(links(across)))
+    unsettled = placed.join(mixed.where("least < most").select("band"), "band").select("id", "component").distinct()
+    across = _pairs_across(texts.join(unsettled, "id").checkpoint(), size, percent, id_type)
+    groups = connected_components(found.union(links(across.join(to_head, ["a", "b"], "left_anti"))))
 
     classes = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         *prints, F.coalesce("component", "class").alias("component")
