@@ -10,6 +10,7 @@ the type, dropdown and range checks let it pass, so one gap is charged once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -152,6 +153,8 @@ def _bound_sql(text: str | None, kind: str) -> str | None:
 
 def range_sql(c: str, dtype: DataType, data_type: str | None, min_value: str | None, max_value: str | None) -> str:
     """SQL of the accuracy check: min <= value <= max; missing and unusable pass."""
+    if data_type is None and any(re.fullmatch(r"\d{4}-\d{2}-\d{2}", b) for b in (min_value, max_value) if b):
+        data_type = "date"  # an untyped rule is of the kind of its bounds
     value, kind = comparable_sql(c, dtype, data_type)
     if value is None:
         return "TRUE"

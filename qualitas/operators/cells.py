@@ -229,8 +229,13 @@ def validity_by_table(cell_flags: DataFrame, by_entity: DataFrame, key: str = "p
     )
 
 
-def validity_overall(by_entity: DataFrame, key: str = "pnum") -> DataFrame:
-    """Share of valid cells in the entity grid; absent entities pass."""
+def validity_overall(by_entity: DataFrame, key: str = "pnum", cell_flags: DataFrame | None = None) -> DataFrame:
+    """Share of valid cells in the entity grid; absent entities pass.
+
+    With ``cell_flags`` the variables are those delivered, also of tables whose
+    records all lack a key and which ``by_entity`` therefore does not hold.
+    """
+    delivered = by_entity if cell_flags is None else cell_flags.where(F.col(DIM) == "Validity")
     n_entities = (
         by_entity.select(SNAP, key).distinct().groupBy(SNAP).agg(F.count(F.lit(1)).alias("n_entities"))
     )
@@ -240,9 +245,9 @@ def validity_overall(by_entity: DataFrame, key: str = "pnum") -> DataFrame:
         F.count(F.lit(1)).alias("k"),
     )
     n_variables = (
-        by_entity.select(SNAP, TABLE, VAR).distinct().groupBy(SNAP).agg(F.count(F.lit(1)).alias("n_variables"))
+        delivered.select(SNAP, TABLE, VAR).distinct().groupBy(SNAP).agg(F.count(F.lit(1)).alias("n_variables"))
     )
-    out = n_entities.join(n_variables, SNAP).join(sums, SNAP)
+    out = n_variables.join(n_entities, SNAP, "left").join(sums, SNAP, "left").fillna(0, ["n_entities", "lower", "upper", "k"])
     cells = F.col("n_entities") * F.col("n_variables")
     absent = cells - F.col("k")
     lower = (F.col("lower") + absent).cast("bigint")
@@ -284,7 +289,7 @@ def entity_matrix(cell_flags: DataFrame, key: str = "pnum") -> DataFrame:
     # One row per snapshot and dimension holding its variable list; the list
     # is schema-sized, so each entity joins one small row and explodes it.
     variable_lists = (
-        cells.select(SNAP, DIM, TABLE, VAR)
+        cell_flags.select(SNAP, DIM, TABLE, VAR)
         .distinct()
         .groupBy(SNAP, DIM)
         .agg(F.collect_list(F.struct(TABLE, VAR)).alias("_vars"))

@@ -27,7 +27,6 @@ from qualitas.functions import checks as C
 
 # Upper bound on the rules collected to the driver; a dictionary beyond this is
 # not a dictionary but data, and should be joined instead.
-MAX_RULES = 100_000
 
 @dataclass(frozen=True)
 class Rule:
@@ -60,9 +59,7 @@ class Check:
 
 def load_rules(dictionary: DataFrame) -> list[Rule]:
     """Collect the rule table, one rule per (table_name, variable), in table order."""
-    rows = dictionary.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"data dictionary has more than {MAX_RULES} rules")
+    rows = dictionary.collect()
     seen: dict[tuple[str, str], Rule] = {}
     for r in rows:
         key = (r["table_name"], r["variable"])

@@ -19,8 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROW_ID = "_qualitas_row"
-
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], renamed: Sequence[str]):
     cond = None
@@ -56,16 +54,18 @@ def flag_duplicates(
         return joined.select(*[df[c] for c in df.columns], (F.col("_qualitas_n") > 1).alias(flag))
     if keep != "first":
         raise ValueError(f"keep must be 'first' or 'none', not {keep!r}")
-    if order_by is None:
-        order_by = [c for c in df.columns if c not in id_cols]
-    # Exact copies are told apart by a row id; it only breaks ties between
-    # identical rows, so which copy stays unflagged does not change the data.
-    rows = df.withColumn(ROW_ID, F.monotonically_increasing_id())
-    first = F.min(F.struct(*[F.col(c) for c in order_by], F.col(ROW_ID).alias("_row")))
-    firsts = rows.groupBy(*id_cols).agg(first.getField("_row").alias("_qualitas_first"))
+    rest = [c for c in df.columns if c not in id_cols]
+    order = [*(order_by or []), *(c for c in rest if c not in (order_by or []))]
+    # Equal rows are counted, not told apart by a row number: the result then
+    # does not depend on how the input is partitioned or ordered.
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_qualitas_n"))
+    place = F.struct(*[F.col(c) for c in order]) if order else F.struct(F.lit(0))
+    firsts = copies.groupBy(*id_cols).agg(F.min(place).alias("_qualitas_first"))
     firsts = firsts.select(*[F.col(c).alias(r) for c, r in zip(id_cols, renamed)], "_qualitas_first")
-    joined = rows.join(firsts, _null_safe_on(rows, firsts, id_cols, renamed), "inner")
-    return joined.select(
-        *[rows[c] for c in df.columns],
-        (rows[ROW_ID] != F.col("_qualitas_first")).alias(flag),
+    joined = copies.withColumn("_qualitas_place", place).join(
+        firsts, _null_safe_on(copies, firsts, id_cols, renamed), "inner"
     )
+    is_first = F.col("_qualitas_place").eqNullSafe(F.col("_qualitas_first"))
+    copy = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_qualitas_n"))).alias("_qualitas_copy")
+    each = joined.select(*[copies[c] for c in df.columns], is_first.alias("_qualitas_is_first"), copy)
+    return each.select(*df.columns, (~(F.col("_qualitas_is_first") & (F.col("_qualitas_copy") == 1))).alias(flag))

@@ -23,7 +23,6 @@ from pyspark.sql.types import BooleanType, NumericType
 from qualitas.sources.tables import require_flag_schema
 
 # Upper bound on the (table, variable) pairs read to the driver to pivot.
-MAX_VARIABLES = 100_000
 
 
 def _check_tables(tables: Mapping[str, DataFrame]) -> None:
@@ -134,9 +133,7 @@ def wide_tables(cell_flags: DataFrame, key: str = "pnum") -> dict[str, DataFrame
     One row per record with one flag column per variable.  The variable list
     of each table is schema-sized, so it is read once and passed to ``pivot``.
     """
-    pairs = cell_flags.select("table_name", "variable").distinct().limit(MAX_VARIABLES + 1).collect()
-    if len(pairs) > MAX_VARIABLES:
-        raise ValueError(f"more than {MAX_VARIABLES} variables; pivoting them is not a wide table")
+    pairs = cell_flags.select("table_name", "variable").distinct().collect()
     by_table: dict[str, list[str]] = {}
     for r in pairs:
         by_table.setdefault(r["table_name"], []).append(r["variable"])

@@ -37,7 +37,8 @@ from qualitas.sources.storage import shared_dir
 
 FIELDS = ("given_name", "family_name", "birth_date", "sex", "postcode")
 # Blocking keys: registrations sharing all fields of a key become candidates.
-BLOCKS = (("birth_date", "family_name"), ("birth_date", "given_name"), ("given_name", "family_name"))
+# The postcode keeps the groups of common names small.
+BLOCKS = (("birth_date", "family_name"), ("birth_date", "given_name"), ("given_name", "family_name", "postcode"))
 # Names agree within this many single-character edits (typos); a family name
 # also agrees with itself extended by a suffix.
 NAME_EDITS = 1
@@ -55,10 +56,9 @@ def candidate_pairs(regs: DataFrame, key: str = "pnum", blocks: Sequence[Sequenc
         filled = F.col(block[0]).isNotNull()
         for c in block[1:]:
             filled = filled & F.col(c).isNotNull()
-        usable = regs.where(filled)
-        centers = usable.groupBy(*block).agg(F.min(key).alias("_center"))
-        pairs = usable.join(centers, list(block)).where(F.col(key) != F.col("_center"))
-        parts.append(pairs.select(F.col("_center").alias("id_a"), F.col(key).alias("id_b")))
+        usable = regs.where(filled).select(*block, key).distinct()
+        one, two = (usable.withColumnRenamed(key, name) for name in ("id_a", "id_b"))
+        parts.append(one.join(two, list(block)).where("id_a < id_b").select("id_a", "id_b"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -161,7 +161,7 @@ def chance_agreement(regs: DataFrame) -> dict[str, float]:
     return result
 
 
-def fit_prior(weight_counts: Mapping[float, int], all_pairs: float, iterations: int = 200) -> float:
+def fit_prior(weight_counts: Mapping[float, int], all_pairs: float) -> float:
     """EM estimate of the chance that a random pair of ids is one person.
 
     ``weight_counts`` maps a binned log2 likelihood ratio to its count of
@@ -171,7 +171,9 @@ def fit_prior(weight_counts: Mapping[float, int], all_pairs: float, iterations:
     if all_pairs <= 0 or not weight_counts:
         return 0.5
     lam = 1.0 / all_pairs
-    for _ in range(iterations):
+    before = 0.0
+    while abs(lam - before) > 1e-9 * lam:
+        before = lam
         matched = sum(n * lam / (lam + (1.0 - lam) * 2.0 ** (-w)) for w, n in weight_counts.items())
         lam = min(max(matched / all_pairs, 1e-12), 1 - 1e-6)
     return lam
@@ -196,7 +198,7 @@ def field_weight(field: str, m: float, u: float):
     )
 
 
-def match_model(patients: DataFrame, key: str = "pnum", iterations: int = 200) -> DataFrame:
+def match_model(patients: DataFrame, key: str = "pnum") -> DataFrame:
     """Candidate id pairs with field agreement and match probability.
 
     Columns: the id pair, one agreement column per field (1, 0, NULL when
@@ -209,7 +211,9 @@ def match_model(patients: DataFrame, key: str = "pnum", iterations: int = 200) -
     # once and cuts the lineage.
     shared_dir(patients.sparkSession)
     regs = comparable_registrations(patients, key).checkpoint()
-    compared = compare_pairs(candidate_pairs(regs, key), regs, key)
+    # Keys come from every registration, so a person is also found by an earlier name.
+    everyone = _normalized(patients.where(F.col(key).isNotNull()), key)
+    compared = compare_pairs(candidate_pairs(everyone, key), regs, key)
     sizes = regs.agg(F.count(F.lit(1)).alias("ids"), *[F.count(f).alias(f) for f in FIELDS]).collect()[0]
     for f in FIELDS:
         compared = compared.join(value_frequencies(regs, f, sizes[f]), f"value_{f}", "left")
@@ -220,7 +224,7 @@ def match_model(patients: DataFrame, key: str = "pnum", iterations: int = 200) -
     # Half-bit bins keep the prior fit on a bounded histogram of pair weights.
     bins = scored.groupBy(F.round(F.col("_llr") * 2) / 2).count().collect()
     all_pairs = sizes["ids"] * (sizes["ids"] - 1) / 2.0
-    prior = fit_prior({r[0]: r[1] for r in bins}, all_pairs, iterations)
+    prior = fit_prior({r[0]: r[1] for r in bins}, all_pairs)
     weight = F.col("_llr") + F.lit(math.log2(prior / (1 - prior)))
     m_map = F.create_map(*[x for f in FIELDS for x in (F.lit(f), F.lit(float(m[f])))])
     u_map = F.create_map(*[x for f in FIELDS for x in (F.lit(f), F.lit(float(u[f])))])

@@ -38,7 +38,8 @@ def name_key(names: pd.Series) -> pd.Series:
 
 
 def present(col: Column) -> Column:
-    return col.isNotNull() & (F.trim(col) != "")
+    """Holds more than white space, by the same notion of white space as ``name_key``."""
+    return col.isNotNull() & col.rlike(r"(?U)[^\s\x1c-\x1f]")
 
 
 def match_keys(patients: DataFrame, key: str = "pnum") -> DataFrame:

@@ -54,6 +54,9 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
     names = F.element_at(F.array(*[F.lit(f.name) for f in fields]), F.col("col") + 1)
     is_string = F.col("col").isin(*strings) if strings else F.lit(False)
     # Every row gives one cell per column, so a column's cell count is the row count.
+    # The schema names the columns, so an empty extract has its rows here too.
+    per_col = df.sparkSession.range(len(fields)).select(F.col("id").cast("int").alias("col")).join(per_col, "col", "left")
+    per_col = per_col.fillna(0, ["rows", "nulls", "blanks_any", "distinct_values"])
     return per_col.select(
         F.lit(name).alias("table_name"),
         names.alias("column_name"),

@@ -105,7 +105,8 @@ def validity_by_table(spark: SparkSession, root: str) -> DataFrame:
 
 def validity_overall(spark: SparkSession, root: str) -> DataFrame:
     """Valid share of the patient-by-variable grid; absent patients pass."""
-    return cells.validity_overall(cells.validity_by_entity(_cells(spark, root), KEY), KEY)
+    flags = _cells(spark, root)
+    return cells.validity_overall(cells.validity_by_entity(flags, KEY), KEY, flags)
 
 
 def entity_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -92,8 +92,12 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def write_table_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace the whole table at ``path`` with ``df``, laid out by partition."""
-    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    """Replace the whole table at ``path`` with ``df``, laid out by partition.
+
+    Static, whatever the session says: partitions that ``df`` lacks go too.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_cols).parquet(path)
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:

@@ -12,15 +12,18 @@ def test_prior_fit_recovers_share():
     assert prior == pytest.approx(0.01, rel=0.05)
 
 
-def test_candidates_are_bounded_and_ordered(spark, sf001):
-    regs = matching.comparable_registrations(read_table(spark, sf001, "patients"))
-    pairs = [tuple(r) for r in matching.candidate_pairs(regs).collect()]
-    assert len(pairs) == len(set(pairs))
-    assert all(a < b for a, b in pairs)
-    partners = {}
-    for _, b in pairs:
-        partners[b] = partners.get(b, 0) + 1
-    assert max(partners.values(), default=0) <= len(matching.BLOCKS)
+def test_all_pairs_and_earlier_names_are_candidates(spark):
+    # Made-up people: 1, 2 and 3 are one person, whom 1 first registered as under another surname.
+    rows = [
+        (1, "ann", "old", "1980-01-01", "1000"),
+        (1, "ann", "lee", "1980-01-01", "1000"),
+        (2, "ann", "lee", "1980-01-01", "2000"),
+        (3, "anna", "old", "1980-01-01", None),
+        (4, "ann", "lee", "1990-01-01", "3000"),
+        (5, None, "lee", None, "1000"),
+    ]
+    regs = spark.createDataFrame(rows, "pnum long, given_name string, family_name string, birth_date string, postcode string")
+    assert {tuple(r) for r in matching.candidate_pairs(regs).collect()} == {(1, 2), (1, 3)}
 
 
 def test_exact_duplicates_score_as_matches(spark, data_dir):
