@@ -15,15 +15,15 @@ person agree (``m``) and how often two different people agree by chance
   histogram of candidate pair weights, with ``m`` and ``u`` held fixed.
 
 Candidates come from several exact blocking keys (for example birth date and
-family name).  Within each key group every member is paired with the group's
-smallest id only, so a group of ``k`` ids yields ``k - 1`` pairs rather than
-all ``k (k - 1) / 2``; members are still connected through that shared
-partner, and each further key adds at most one partner per id.
+family name), taken from every registration of an id, also earlier ones.  All
+ids that share a key are paired; a key on names alone also holds the postcode,
+which keeps its groups small.
 
 Value frequencies, known-match agreement and the weight histogram are Spark
 aggregates; only their few summary numbers reach the driver, and every pair
 is scored in parallel by column expressions.
 """
+
 from __future__ import annotations
 
 import math
