@@ -12,9 +12,14 @@ Two documents are linked when the Jaccard similarity of their sets of distinct
 3. In each band group every class is compared with the smallest one.  That joins
    real groups of copies with a number of pairs that grows with the group, not
    with its square.
-4. Band groups that still hold several components are searched in full, but only
-   between components and only for pairs whose minima agree well enough.
-5. Every link is confirmed on the two complete shingle sets.
+4. Many documents can agree on bands only because they share one long passage.
+   Band groups that still hold several components are therefore searched by their
+   rare shingles: two sets that are similar enough share a shingle that leaves room
+   for the overlap they need among the more frequent ones.  Again every class is
+   first compared with the smallest one that has the shingle, and only pairs that
+   are in different components after that are compared in full.
+5. Candidates whose minima agree too seldom are dropped, and every link is
+   confirmed on the two complete shingle sets.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.storage import shared_dir
@@ -98,6 +103,30 @@ def _sketch(size: int):
     return rows
 
 
+def _postings(size: int):
+    def rows(batch: pa.RecordBatch) -> Iterator[dict]:
+        for begin, end, words in word_batches(batch["text"], lower=True):
+            hashes, bounds = shingles(words, size)
+            of = np.repeat(np.arange(begin, end), np.diff(bounds))
+            yield {"id": batch["id"].take(pa.array(of)), "shingle": hashes.view(np.int64)}
+
+    return rows
+
+
+def _rare_shingles(texts: DataFrame, size: int, percent: int, id_type: str) -> DataFrame:
+    """(id, n_shingles, shingle, room) for the shared shingles that can begin an overlap.
+
+    ``texts`` has (id, n_shingles, text).  Shingles are ordered from rare to frequent, and
+    ``room`` counts those of the text from this one on.  The first shingle that two texts have
+    in common has at least as much room in both as they have shingles in common.
+    """
+    postings = map_batches(texts.select("id", "text"), _postings(size), f"id {id_type}, shingle long")
+    shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    frequent_first = Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")
+    room = postings.join(shared, "shingle").withColumn("room", F.row_number().over(frequent_first)).drop("holders")
+    return room.join(texts.select("id", "n_shingles"), "id").where(100 * F.col("room") >= percent * F.col("n_shingles"))
+
+
 def _confirmed(size: int, percent: int):
     def rows(batch: pa.RecordBatch) -> Iterator[dict]:
         for begin, end, left in word_batches(batch["text_a"], lower=True):
@@ -161,34 +190,41 @@ def near_duplicate_groups(
     seats = heads.select("id", F.explode("bands").alias("band"))
     crowded = seats.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
     seats = seats.join(crowded.select("band", "head"), "band").checkpoint()
-    candidates = seats.select("id").distinct()
-    texts = texts.join(candidates, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    candidates = heads.join(seats.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    signatures = candidates.select("id", "n_shingles", "nibbles").checkpoint()
+    texts = texts.join(signatures.select("id", "n_shingles"), "id").dropDuplicates(["id"]).checkpoint()
 
     def links(pairs: DataFrame) -> DataFrame:
-        sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        sides = sides.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        return map_batches(sides, _confirmed(size, percent), f"a {id_type}, b {id_type}")
-
-    to_head = seats.where("head < id").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    found = links(to_head).checkpoint()
+        for table, column in ((signatures, "nibbles"), (texts, "text")):
+            for k in "ab":
+                pairs = pairs.join(table.select(F.col("id").alias(k), F.col(column).alias(f"{column}_{k}")), k)
+            if column == "nibbles":
+                pairs = pairs.where(_agreement("nibbles_a", "nibbles_b") >= least_agreement(percent)).select("a", "b")
+        return map_batches(pairs, _confirmed(size, percent), f"a {id_type}, b {id_type}").checkpoint()
+
+    def unsettled(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+        """``members`` with their component, for the keys whose members are in several."""
+        placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "id"))
+        span = placed.groupBy(key).agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        return placed.join(span.where("least < most").select(key), key)
+
+    found = links(seats.where("head < id").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct())
     groups = connected_components(found)
 
-    placed = seats.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component")
-    )
-    mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    placed = placed.join(mixed.where("least < most").select("band"), "band").join(
-        heads.select("id", "nibbles").dropDuplicates(["id"]), "id"
-    )
-    placed = placed.checkpoint()
-    left = placed.select("band", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "nibbles")))
-    right = placed.select("band", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "nibbles")))
-    across = left.join(right, "band").where(
-        (F.col("component_a") < F.col("component_b")) & (_agreement("nibbles_a", "nibbles_b") >= least_agreement(percent))
-    )
-    across = across.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
-    across = across.join(to_head, ["a", "b"], "left_anti")
-    groups = connected_components(found.union(links(across)))
+    mixed = unsettled(seats, groups, "band").select("id").distinct()
+    rare = _rare_shingles(texts.join(mixed, "id", "left_semi"), size, percent, id_type).checkpoint()
+    for to_first in (True, False):
+        holders = unsettled(rare, groups, "shingle").checkpoint()
+        one, two = (holders.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in holders.columns if c != "shingle")) for k in "ab")
+        if to_first:
+            one = holders.groupBy("shingle").agg(F.min(F.struct("id", "component", "n_shingles", "room")).alias("first"))
+            one = one.select("shingle", *(F.col(f"first.{c}").alias(f"{c}_a") for c in ("id", "component", "n_shingles", "room")))
+        enough = (100 + percent) * F.least("room_a", "room_b") >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+        apart = F.col("component_a") != F.col("component_b")
+        pairs = one.join(two, "shingle").where((F.col("id_a") < F.col("id_b")) & apart & enough)
+        found = found.union(links(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()))
+        groups = connected_components(found)
 
     classes = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         *prints, F.coalesce("component", "class").alias("component")
