@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,16 +55,23 @@ def lab_results_latest(spark: SparkSession, root: str, out_dir: str | None = Non
 def patients_latest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Upsert registrations into the current-patient table by patient id.
 
-    Rows without a patient id are set aside in their own table for review.
+    Each source folder is one delivery.  Rows without a patient id are set aside
+    for review and source rows are counted per delivery, so loading a delivery
+    again replaces its part and keeps those of all others.
     """
     extract = read_table(spark, root, "patients")
     target = storage.claim(spark, out_dir or storage.job_dir(spark, "patients_latest", root))
-    storage.write_table(extract.where(F.col(KEY).isNull()), f"{target}/set_aside")
+    part = f"delivery=from-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+    storage.write_table(extract.where(F.col(KEY).isNull()), f"{target}/set_aside/{part}")
+    counts = extract.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+    storage.write_table(counts, f"{target}/source_rows/{part}")
     incoming = patients.latest_registrations(extract, KEY)
     order = [F.col("updated_at")]
-    return storage.merge_versioned(
+    current = storage.merge_versioned(
         spark, incoming, f"{target}/current", lambda df: labs.latest_versions(df, KEY, order)
     )
+    totals = spark.read.parquet(f"{target}/source_rows").groupBy(KEY).agg(F.sum("n").alias("source_rows"))
+    return current.drop("source_rows").join(totals, KEY).select(*current.columns)
 
 
 def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:

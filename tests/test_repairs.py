@@ -9,6 +9,7 @@ from qualitas.functions import checks
 from qualitas.operators import cells, profile
 from qualitas.operators.duplicates import flag_duplicates
 from qualitas.operators.patients import present
+from qualitas.plans import registry_jobs
 from qualitas.sources import storage
 
 
@@ -50,3 +51,21 @@ def test_untyped_date_rule(spark):
 def test_white_space_is_no_name(spark):
     rows = spark.createDataFrame([("\t",), ("\u00a0\n",), ("x",), (None,)], "n string")
     assert [r[0] for r in rows.select(present(F.col("n"))).collect()] == [False, False, True, False]
+
+
+def test_patients_of_two_deliveries(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/patients.parquet").where("pnum is not null").limit(1).drop("pnum", "updated_at")
+
+    def deliver(name, registrations):
+        keys = spark.createDataFrame(registrations, "pnum long, updated_at timestamp_ntz")
+        rows.crossJoin(keys).write.mode("overwrite").parquet(f"{tmp_path}/{name}/patients.parquet")
+        result = registry_jobs.patients_latest(spark, f"{tmp_path}/{name}", f"{tmp_path}/out")
+        return {(r.pnum, r.updated_at.year, r.source_rows) for r in result.collect()}
+
+    old, new = datetime.datetime(2020, 1, 1), datetime.datetime(2024, 1, 1)
+    assert deliver("one", [(1, old), (1, old), (2, new), (None, old)]) == {(1, 2020, 2), (2, 2024, 1)}
+    both = {(1, 2024, 3), (2, 2024, 2)}
+    second = [(1, new), (2, old), (None, new), (None, new)]
+    assert deliver("two", second) == both
+    assert deliver("two", second) == both
+    assert spark.read.parquet(f"{tmp_path}/out/set_aside").count() == 3
