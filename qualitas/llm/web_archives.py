@@ -17,6 +17,7 @@ import base64
 import gzip
 import hashlib
 import io
+import itertools
 import struct
 import uuid
 import zipfile
@@ -93,8 +94,8 @@ def parse_record(data: bytes) -> dict:
 # ------------------------------------------------------------------ ZIP packages
 
 
-def write_package(file: io.IOBase, records: Iterable[bytes]) -> int:
-    """Write records into a new package until it is full or they end; returns their number."""
+def write_package(file: io.IOBase, records: Iterable[bytes], full_at: int = PACKAGE_BYTES) -> int:
+    """Write records into a new package until it has ``full_at`` bytes or they end; returns their number."""
     index, offset = [], 0
     with zipfile.ZipFile(file, "w", zipfile.ZIP_STORED, allowZip64=True) as package:
         with package.open(zipfile.ZipInfo(DATA), "w", force_zip64=True) as member:
@@ -103,7 +104,7 @@ def write_package(file: io.IOBase, records: Iterable[bytes]) -> int:
                 member.write(data)
                 index.append(f"{offset} {len(data)}\n")
                 offset += len(data)
-                if offset >= PACKAGE_BYTES:
+                if offset >= full_at:
                     break
         package.writestr(zipfile.ZipInfo(INDEX), "".join(index))
     return len(index)
@@ -187,6 +188,7 @@ def write_archives(
     id_col: str = "page_id",
     url_col: str = "url",
     payload_col: str = "html",
+    package_bytes: int = PACKAGE_BYTES,
 ) -> DataFrame:
     """Write every page as a WARC record into packages under ``folder``; returns (path, records).
 
@@ -195,7 +197,8 @@ def write_archives(
 
     A NULL payload is written as an empty one, a NULL URL as an empty one.  A page
     without an id has an empty record id; it can be a revisit but is never referred to.
-    Rows that share the smallest id are all written in full.
+    Rows that share the smallest id are all written in full.  A task begins a new
+    package whenever the last one has reached ``package_bytes``.
     """
     spark = pages.sparkSession
     system, place = pyarrow.fs.FileSystem.from_uri(folder)
@@ -221,17 +224,13 @@ def write_archives(
         for first in records:
             path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.wacz"
             with _open(path, "w") as file:
-                written = write_package(file, _with_first(first, records))
+                # Unlike a generator around it, chain leaves ``records`` open for the next package.
+                written = write_package(file, itertools.chain([first], records), package_bytes)
             yield pa.RecordBatch.from_pydict({"path": [path], "records": pa.array([written], pa.int64())})
 
     return rows.mapInArrow(write, "path string, records long").checkpoint()
 
 
-def _with_first(first: bytes, others: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from others
-
-
 def read_archives(archives: DataFrame) -> DataFrame:
     """The records of the packages in column ``path``, as rows of ``RECORD``.
 

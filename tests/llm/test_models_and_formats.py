@@ -104,6 +104,13 @@ def test_archives_round_trip(shared_spark, tmp_path):
         assert r.type == "revisit" or bytes(r.payload) == payload
 
 
+def test_tasks_fill_several_packages(shared_spark, tmp_path):
+    pages = shared_spark.range(200).selectExpr("id AS page_id", "concat('http://a/', id) AS url", "repeat(id, 50) AS html")
+    written = web_archives.write_archives(pages, str(tmp_path / "archives"), package_bytes=1000)
+    assert written.count() > 2 * written.rdd.getNumPartitions()
+    assert sorted(int(r.id) for r in web_archives.read_archives(written).collect()) == list(range(200))
+
+
 def test_zip64_directory():
     file = io.BytesIO()
     with zipfile.ZipFile(file, "w", zipfile.ZIP_STORED) as package:
