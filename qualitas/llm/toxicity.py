@@ -150,19 +150,25 @@ def _probability(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Weights by Newton's method, until they stand still."""
+def _logistic_fit(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """Weights by Newton's method, until they stand still.  Row i counts ``counts[i]`` times."""
     weights, penalty = np.zeros(x.shape[1]), ridge * np.eye(x.shape[1])
     while True:
         p = _probability(x @ weights)
-        step = np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (y - p) - penalty @ weights)
+        step = np.linalg.solve(x.T * (counts * p * (1 - p)) @ x + penalty, x.T @ (counts * (y - p)) - penalty @ weights)
         weights = weights + step
         if np.abs(step).max() < 1e-8:
             return weights
 
 
-def fit_toxicity(texts: Sequence[str | None], toxic: Sequence[int]) -> ToxicityModel:
-    """Train on labelled texts.  With labels of one class only, every score is that class's smoothed share."""
+def fit_toxicity(
+    texts: Sequence[str | None], toxic: Sequence[int], stands_for: tuple[float, float] = (1.0, 1.0)
+) -> ToxicityModel:
+    """Train on labelled texts.  With labels of one class only, every score is that class's smoothed share.
+
+    ``stands_for`` tells for how many labelled texts an ordinary and a toxic one
+    of a sample stand, so that scores are probabilities among all of them.
+    """
     y = np.asarray(toxic)
     if len(set(toxic)) < 2:
         return ToxicityModel(None, np.array([(y.sum() + 0.5) / (len(y) + 1) if len(y) else 0.0]))
@@ -179,7 +185,8 @@ def fit_toxicity(texts: Sequence[str | None], toxic: Sequence[int]) -> ToxicityM
         if all((fold & (y == k)).any() for k in (0, 1)):
             x[~fold] = features([texts[i] for i in np.flatnonzero(~fold)], trained(fold).compressors())
     x[:, 0] = 1
-    return ToxicityModel(trained(np.ones(len(y), bool)), _logistic_fit(x, y))
+    counts = np.asarray(stands_for, float)[y]
+    return ToxicityModel(trained(np.ones(len(y), bool)), _logistic_fit(x, y, counts / counts.mean()))
 
 
 def train_toxicity(
@@ -194,18 +201,20 @@ def train_toxicity(
     """Train on at most ``per_class`` documents of each label, picked by a hash of their id.
 
     ``usable`` restricts the rows of ``labels`` that may be learned from.  The
-    bound keeps the training set small enough for one machine; ordinary
-    documents are drawn at the share they have in the labels, up to the bound.
-    NULL labels and ids are left out, and an id counts once.
+    bound keeps the training set small enough for one machine.  Where it leaves
+    out documents of a label, the others count for them, so a score means the same
+    for any number of labels.  NULL labels and ids are left out, and an id counts once.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     if usable is not None:
         known = known.where(usable)
     known = known.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
+    labelled = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
+    stands_for = tuple(max(1.0, labelled.get(k, 0) / per_class) for k in (0, 1))
     picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(per_class) for k in (0, 1)]
     texts = documents.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     rows = texts.join(F.broadcast(picked[0].union(picked[1])), "id").orderBy(F.xxhash64("id"), "text").collect()
-    return fit_toxicity([r.text for r in rows], [r.label for r in rows])
+    return fit_toxicity([r.text for r in rows], [r.label for r in rows], stands_for)
 
 
 def score_toxicity(

@@ -16,7 +16,7 @@ from qualitas.llm import web_archives
 from qualitas.llm.packing import binary_pieces, pack_documents
 from qualitas.llm.reply_trees import escape, format_reply_trees, read_loss_text, read_turns, unescape
 from qualitas.llm.token_counts import count_tokens
-from qualitas.llm.toxicity import fit_toxicity
+from qualitas.llm.toxicity import fit_toxicity, train_toxicity
 from qualitas.llm.url_filter import Rule, filter_urls
 
 # Made up: letters, spaces and marks that tokenizers treat in special ways.
@@ -156,3 +156,13 @@ def test_toxicity_on_held_out_texts():
     assert model.scores([None, ""]).max() < 0.5
     assert fit_toxicity([], []).scores(["x"])[0] == 0
     assert fit_toxicity(["a", "b"], [0, 0]).scores(["x"])[0] < 0.5
+
+
+def test_toxicity_scores_do_not_depend_on_the_sample_size(shared_spark):
+    # Made-up texts; "grumbling" stands for a toxic word, which a third of the toxic texts lack.
+    random.seed(2)
+    plain = ["".join(random.choices("abdeiklmnorstu", k=6)) for _ in range(300)]
+    rows = [(i, int(i % 9 == 0), " ".join(random.choices(plain, k=40) + ["grumbling"] * (i % 9 == 0 and i % 27 > 0))) for i in range(2700)]
+    df = shared_spark.createDataFrame(rows, "doc_id long, toxic int, text string")
+    clean = [train_toxicity(df, df.drop("text"), per_class=n).scores(["a clean text"])[0] for n in (3000, 300)]
+    assert abs(clean[0] - clean[1]) < 0.03
