@@ -203,7 +203,8 @@ def train_toxicity(
     ``usable`` restricts the rows of ``labels`` that may be learned from.  The
     bound keeps the training set small enough for one machine.  Where it leaves
     out documents of a label, the others count for them, so a score means the same
-    for any number of labels.  NULL labels and ids are left out, and an id counts once.
+    for any number of labels.  NULL labels and ids are left out, and an id counts once, with the
+    smallest of its texts.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     if usable is not None:
@@ -213,7 +214,8 @@ def train_toxicity(
     stands_for = tuple(max(1.0, labelled.get(k, 0) / per_class) for k in (0, 1))
     picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(per_class) for k in (0, 1)]
     texts = documents.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    rows = texts.join(F.broadcast(picked[0].union(picked[1])), "id").orderBy(F.xxhash64("id"), "text").collect()
+    rows = texts.join(F.broadcast(picked[0].union(picked[1])), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    rows = rows.orderBy(F.xxhash64("id"), "id").collect()
     return fit_toxicity([r.text for r in rows], [r.label for r in rows], stands_for)
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from qualitas.llm import web_archives
+from qualitas.llm import toxicity, web_archives
 from qualitas.llm.packing import binary_pieces, pack_documents
 from qualitas.llm.reply_trees import escape, format_reply_trees, read_loss_text, read_turns, unescape
 from qualitas.llm.token_counts import count_tokens
@@ -166,3 +166,11 @@ def test_toxicity_scores_do_not_depend_on_the_sample_size(shared_spark):
     df = shared_spark.createDataFrame(rows, "doc_id long, toxic int, text string")
     clean = [train_toxicity(df, df.drop("text"), per_class=n).scores(["a clean text"])[0] for n in (3000, 300)]
     assert abs(clean[0] - clean[1]) < 0.03
+
+
+def test_toxicity_learns_one_text_of_an_id(shared_spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda texts, labels, *_: list(zip(texts, labels)))
+    documents = shared_spark.range(100).selectExpr("IF(id < 90, 0, id) AS doc_id", "concat('text ', id) AS text")
+    labels = shared_spark.range(100).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS toxic")
+    learned = toxicity.train_toxicity(documents, labels)
+    assert sorted(learned) == [("text 0", 0), *((f"text {i}", i % 2) for i in range(90, 100))]
