@@ -55,23 +55,28 @@ def lab_results_latest(spark: SparkSession, root: str, out_dir: str | None = Non
 def patients_latest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Upsert registrations into the current-patient table by patient id.
 
-    Each source folder is one delivery.  Rows without a patient id are set aside
-    for review and source rows are counted per delivery, so loading a delivery
-    again replaces its part and keeps those of all others.
+    Each source folder is one delivery.  Loading it again extends it: patients that
+    it no longer holds stay, with the number of source rows they last had there.
+    Rows without a patient id are set aside for review and can't be told apart, so
+    loading a delivery again replaces those of its own and keeps those of all others.
     """
     extract = read_table(spark, root, "patients")
     target = storage.claim(spark, out_dir or storage.job_dir(spark, "patients_latest", root))
-    part = f"delivery=from-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
-    storage.write_table(extract.where(F.col(KEY).isNull()), f"{target}/set_aside/{part}")
-    counts = extract.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
-    storage.write_table(counts, f"{target}/source_rows/{part}")
+    delivery = f"from-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+    storage.write_table(extract.where(F.col(KEY).isNull()), f"{target}/set_aside/delivery={delivery}")
     incoming = patients.latest_registrations(extract, KEY)
     order = [F.col("updated_at")]
     current = storage.merge_versioned(
         spark, incoming, f"{target}/current", lambda df: labs.latest_versions(df, KEY, order)
     )
-    totals = spark.read.parquet(f"{target}/source_rows").groupBy(KEY).agg(F.sum("n").alias("source_rows"))
-    return current.drop("source_rows").join(totals, KEY).select(*current.columns)
+    # Counts of each load are kept under the number of the version it led to; the last load with a patient counts.
+    load = storage.current_version(spark, f"{target}/current").rpartition("-")[2]
+    storage.write_table(incoming.select(KEY, F.col("source_rows").alias("n")), f"{target}/source_rows/delivery={delivery}-{load}")
+    source = F.substring("delivery", 1, len(delivery)).alias("source")
+    last = spark.read.parquet(f"{target}/source_rows").groupBy(KEY, source).agg(F.max_by("n", "delivery").alias("n"))
+    totals = last.groupBy(KEY).agg(F.sum("n").alias("total"))
+    joined = current.join(totals, KEY, "left").withColumn("source_rows", F.coalesce("total", "source_rows"))
+    return joined.select(*current.columns)
 
 
 def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -69,3 +69,6 @@ def test_patients_of_two_deliveries(spark, sf001, tmp_path):
     assert deliver("two", second) == both
     assert deliver("two", second) == both
     assert spark.read.parquet(f"{tmp_path}/out/set_aside").count() == 3
+    assert deliver("one", [(2, old), (2, old)]) == {(1, 2024, 3), (2, 2024, 3)}
+    assert deliver("three", [(3, new), (4, old)]) == {(1, 2024, 3), (2, 2024, 3), (3, 2024, 1), (4, 2020, 1)}
+    assert deliver("three", [(4, new)]) == {(1, 2024, 3), (2, 2024, 3), (3, 2024, 1), (4, 2024, 1)}
