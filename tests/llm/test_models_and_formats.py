@@ -135,6 +135,16 @@ def test_url_rules_and_model(shared_spark):
     assert got["http://a.com"][:3] == ("a.com", "", None)
 
 
+def test_url_model_knows_whole_words(shared_spark):
+    # Both kinds of host have the same sequences of three characters, in another order.
+    good, bad = "abcabdab", "abdabcab"
+    urls = [f"http://{w}.{end}/{c}" for c in "defghijklm" for w, end in ((good, "com"), (bad, "net"))]
+    urls += [f"http://{good}.org/x", f"http://{bad}.org/x"]
+    pages = shared_spark.createDataFrame([(u,) for u in urls], "url string")
+    score = {r.url: r.url_score for r in filter_urls(pages, [Rule("allow", "com"), Rule("block", "net")]).collect()}
+    assert score[urls[-2]] - score[urls[-1]] > 0.1
+
+
 def test_toxicity_on_held_out_texts():
     # Made-up texts; "grumble" and "snarl" stand for toxic words.
     random.seed(1)
