@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -74,3 +75,30 @@ def with_columns_back(df: DataFrame, columns: list[str], text_col: str, added: l
         F.col("text").alias(text_col) if c == text_col else F.col(f"rest.`{c}`").alias(c) for c in columns if c not in added
     ]
     return df.select(*kept, *added)
+
+
+def digests_in_order(rows: DataFrame, key: str, order: list[str], line: Column) -> DataFrame:
+    """(key, digest): SHA-256 of each key's lines, joined by line breaks in the given order.
+
+    Lines are read one after the other, so a key with very many of them takes no more memory.
+    """
+    lines = rows.select(key, *order, line.alias("line")).repartition(key).sortWithinPartitions(key, *order).select(key, "line")
+    schema = T.StructType([rows.schema[key]]).add("digest", "string")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, digest = None, None
+        for batch in batches:
+            keys, digests = [], []
+            for k, text in zip(batch[key].to_pylist(), batch["line"].to_pylist()):
+                if digest is None or k != current:
+                    if digest is not None:
+                        keys.append(current)
+                        digests.append(digest.hexdigest())
+                    current, digest = k, hashlib.sha256(text.encode())
+                else:
+                    digest.update(b"\n" + text.encode())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, batch[key].type), pa.array(digests, pa.string())], names=schema.names)
+        if digest is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([current], batch[key].type), pa.array([digest.hexdigest()])], names=schema.names)
+
+    return lines.mapInArrow(run, schema)

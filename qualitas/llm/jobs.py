@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import job_dir
 from .benchmark_overlap import remove_benchmark_passages
+from .conversation_repair import repair_conversations
+from .frames import digests_in_order
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
 from .quality_rules import SPACE, judge_quality
@@ -128,3 +130,13 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the character model."""
     judged = filter_urls(_table(spark, root, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "url_score")
+
+
+def repaired_conversations(ids: DataFrame, messages: DataFrame) -> DataFrame:
+    """What was wrong with each conversation of ``ids``, and a digest of its repaired turns."""
+    turns, report = repair_conversations(messages)
+    digests = digests_in_order(turns, "conversation", ["block", "step"], F.concat("role", F.lit(":"), "text"))
+    found = ids.select("conv_id").distinct().join(report.join(digests, "conversation", "left").withColumnRenamed("conversation", "conv_id"), "conv_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    digest = F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    return found.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), digest)
