@@ -17,6 +17,7 @@ from .conversation_repair import repair_conversations
 from .frames import digests_in_order
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
+from .personal_data import KINDS, find_personal_data
 from .quality_rules import SPACE, judge_quality
 from .repeated_passages import remove_repeated_passages
 from .reply_trees import format_reply_trees, read_loss_text, read_turns
@@ -140,3 +141,12 @@ def repaired_conversations(ids: DataFrame, messages: DataFrame) -> DataFrame:
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
     digest = F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
     return found.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), digest)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data: counts and a digest of what is certain, and all places."""
+    found = find_personal_data(_table(spark, root, "documents").select("doc_id", "text"))
+    certain = F.filter("spans", lambda s: s["certain"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(certain), 256).alias("base_sha256"), listed("spans").alias("spans"))
