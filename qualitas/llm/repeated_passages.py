@@ -179,8 +179,11 @@ def remove_repeated_passages(
         .groupBy(*_key("id", id_type))
         .agg(F.collect_list("place").alias("single"))
     )
+    # Places are those of one row.  Rows that share an id look at all of their windows instead.
+    shared = texts.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    places = F.when(F.col("rows").isNotNull(), F.array(F.lit(WHOLE))).otherwise(F.col("single"))
     # Both uses of this join read the same columns, so Spark shuffles the texts once.
-    joined = texts.join(single, KEY, "left")
+    joined = texts.join(single, KEY, "left").join(shared, KEY, "left").withColumn("single", places).drop("rows")
     first_here = (
         map_batches(joined, _full_windows(n), f"hash long, id {id_type}")
         .groupBy("hash")

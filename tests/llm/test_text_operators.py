@@ -41,6 +41,15 @@ def test_repeated_passages(documents, texts):
             assert text == before
 
 
+def test_repeated_passages_of_rows_that_share_an_id(shared_spark):
+    long = " ".join(f"long{i}" for i in range(4000))
+    short = " ".join(f"short{i}" for i in range(30))
+    rows = [(1, short), (5, long), (5, short), (5, short + " " + long), (7, long)]
+    documents = shared_spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(documents).collect())
+    assert got == [(1, 30, 0), (5, 30, 30), (5, 4000, 0), (5, 4030, 30), (7, 4000, 4000)]
+
+
 def test_near_duplicates(documents, texts):
     got = near_duplicate_groups(documents).collect()
     sets = {}
