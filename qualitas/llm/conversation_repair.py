@@ -157,7 +157,7 @@ def _marked(turns: DataFrame, columns: list[str]) -> DataFrame:
     """Turns in order, with their first fault, their role's initial, and a code of both for the search."""
     names = ("conversation", "turn", "role", "text")
     chosen = [F.col(f"`{c}`").alias(n) for c, n in zip(columns, names)]
-    rows = turns.select(*chosen).withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(" ")) for c in ("role", "text")})
+    rows = turns.select(*chosen).where("conversation is not null").withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(" ")) for c in ("role", "text")})
     rows = number_rows(rows, ["conversation"], ["turn", "role", "text"])
     last = F.right(F.rtrim("text", F.lit(SPACE)), F.lit(1))
     rows = rows.withColumns({"last": last, "said": F.sha2(F.concat(F.char_length("role"), F.lit(":"), "role", "text"), 256)})
