@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qualitas.functions.checks import numeric_text, percent
+from qualitas.operators.ordering import running_totals
 
 PLACEHOLDER_PNUM = 999999999  # specimens that matched no patient carry this id
 LATE_HOURS = 72
@@ -139,6 +140,47 @@ def value_quantiles(labs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def site_disagreement(labs: DataFrame) -> DataFrame:
+    """How differently each laboratory's numeric values of a test are distributed from all others'.
+
+    ``distance`` is the largest difference between the two cumulative shares
+    (the Kolmogorov-Smirnov distance), from 0 to 1; units mixed up at one
+    laboratory bring it close to 1.  Re-sent copies of a message count once.
+
+    The laboratory's own share changes only at its own values.  Between two of
+    them the others' share only rises, so the distance is greatest at one of its
+    values or just before one, and each laboratory needs only its own values and
+    the running counts of the whole test there.
+    """
+    messages = labs.groupBy(*labs.columns).agg(F.count(F.lit(1)).alias("copies"))
+    values = messages.where(numeric_text(F.col("value_text"))).select(
+        "test_code", "lab_site", F.col("value_text").cast("double").alias("value")
+    )
+    at_site = values.groupBy("test_code", "lab_site", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    at_test = at_site.groupBy("test_code", "value").agg(F.sum("n").alias("test_n"))
+    of_site = running_totals(at_site, ["test_code", "lab_site"], ["value"], "n", "site_up_to")
+    of_test = running_totals(at_test, ["test_code"], ["value"], "test_n", "test_up_to")
+    site_sizes = at_site.groupBy("test_code", "lab_site").agg(F.sum("n").alias("site_values"))
+    test_sizes = at_site.groupBy("test_code").agg(F.sum("n").alias("test_values"))
+    sizes = site_sizes.join(test_sizes, "test_code").withColumn("other_values", F.col("test_values") - F.col("site_values"))
+    sizes = sizes.withColumnRenamed("lab_site", "site")
+
+    steps = of_site.join(of_test, ["test_code", "value"]).join(
+        sizes.withColumnRenamed("test_code", "test"), (F.col("test_code") == F.col("test")) & F.col("lab_site").eqNullSafe(F.col("site"))
+    )
+
+    def apart(site: Column, test: Column) -> Column:
+        return F.abs(site / F.col("site_values") - F.try_divide(test - site, F.col("other_values")))
+
+    up_to = apart(F.col("site_up_to"), F.col("test_up_to"))
+    before = apart(F.col("site_up_to") - F.col("n"), F.col("test_up_to") - F.col("test_n"))
+    return steps.groupBy("test_code", "lab_site").agg(
+        F.first("site_values").alias("site_values"),
+        F.first("other_values").alias("other_values"),
+        F.max(F.greatest(up_to, before)).alias("distance"),
+    )
+
+
 def latest_versions(messages: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """One row per ``key``: the row that is greatest by ``order``, columns unchanged.
 

@@ -1,7 +1,7 @@
 """Jobs over delivered flag snapshots (``dup_flags``, ``cell_flags``).
 
 Each function takes a SparkSession and the folder holding the tables and
-returns one lazy DataFrame; nothing runs until the caller acts on it.
+returns one DataFrame.  Most are lazy: nothing runs until the caller acts on them.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitas.operators import cells, results, uniqueness
+from qualitas.operators import cells, deliveries, failures, results, uniqueness
+from qualitas.sources import storage
+from qualitas.sources.snapshots import write_report
 from qualitas.sources.tables import read_table
 
 KEY = "pnum"
@@ -179,6 +181,42 @@ def approx_distinct_entities(spark: SparkSession, root: str) -> DataFrame:
     return results.approx_distinct_entities(_dup(spark, root), _cells(spark, root), KEY)
 
 
-def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Size, variables, key gaps, repeated keys and odd flags of each flag table."""
-    return results.snapshot_manifest(_dup(spark, root), _cells(spark, root), KEY)
+def snapshot_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Size, variables, key gaps, repeated keys and odd flags of each flag table.
+
+    The manifest is stored by ``snapshot_date``, so that a refusal can be explained later.  Checking
+    a snapshot again replaces its own rows only.  Returns the stored rows of the snapshots in ``root``.
+    """
+    out = storage.claim(spark, out_dir or storage.job_dir(spark, "snapshot_manifest", root))
+    manifest = results.snapshot_manifest(_dup(spark, root), _cells(spark, root), KEY)
+    path = write_report({"manifest": manifest}, out)["manifest"]
+    checked = _dup(spark, root).select("snapshot_date").union(_cells(spark, root).select("snapshot_date")).distinct()
+    stored = spark.read.schema(manifest.schema).parquet(path).select(*manifest.columns)
+    return stored.join(checked, "snapshot_date", "left_semi")
+
+
+# ------------------------------------------------------------------ what failures have in common
+
+
+def joint_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of variables that fail for the same patients, which points to one shared cause."""
+    return failures.joint_failures(_cells(spark, root), KEY)
+
+
+def failure_follow_up(spark: SparkSession, root: str) -> DataFrame:
+    """How many failing cells were fixed, persist or are new since the previous snapshot."""
+    return failures.failure_follow_up(_cells(spark, root), KEY)
+
+
+# ------------------------------------------------------------------ deliveries
+
+
+def snapshot_delivery_check(spark: SparkSession, root: str) -> DataFrame:
+    """Tables and variables that a snapshot lacks, or holds beyond what was declared."""
+    return deliveries.delivery_check(read_table(spark, root, "snapshot_tables"), _dup(spark, root), _cells(spark, root))
+
+
+def snapshot_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """How far each scored snapshot lags behind the registry and the lab feed."""
+    registry, labs = read_table(spark, root, "patients"), read_table(spark, root, "lab_results")
+    return deliveries.staleness(_dup(spark, root), _cells(spark, root), registry, labs, KEY)

@@ -10,6 +10,7 @@ repeat).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from qualitas.functions.checks import percent
 from qualitas.operators import dictionary as D
 from qualitas.operators import profile
 from qualitas.operators.duplicates import flag_duplicates
+from qualitas.operators.suggestions import suggest_rules
 from qualitas.sources import storage
 from qualitas.sources.tables import read_raw, read_table
 
@@ -407,3 +409,8 @@ def lab_duplicate_flags_none(spark: SparkSession, root: str) -> DataFrame:
     tables, rules = _inputs(spark, root)
     labs = tables["lab_results"]
     return flag_duplicates(labs, D.identifier(rules, "lab_results", labs), keep="none")
+
+
+def suggest_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """A first draft of dictionary rules for every raw column, from its values."""
+    return union_all(storage.run_concurrently([partial(suggest_rules, name, df) for name, df in read_raw(spark, root).items()]))

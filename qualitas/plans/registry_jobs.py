@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitas.functions.checks import date_text
-from qualitas.operators import labs, matching, patients
+from qualitas.operators import labs, matching, merging, patients
 from qualitas.sources import storage
-from qualitas.sources.tables import SCHEMAS, read_table
+from qualitas.sources.tables import SCHEMAS, read_raw, read_table
 from qualitas.streaming import lab_feed
 
 KEY = "pnum"
@@ -84,6 +85,35 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return patients.identity_clusters(read_table(spark, root, "patients"), KEY)
 
 
+def merge_duplicate_patients(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Give everyone registered more than once a single id in all raw extracts; report what changed.
+
+    The merged extracts and the map of replaced ids (``replaced``, ``kept``) are published together
+    as one version in ``out_dir``, so that no reader finds some extracts merged and others not.
+    """
+    out = storage.claim(spark, out_dir or storage.job_dir(spark, "merge_duplicate_patients", root))
+    raw = read_raw(spark, root)
+    clusters = patients.identity_clusters(raw["patients"], KEY)
+    ids = clusters.where(F.col(KEY) != F.col("cluster_id")).select(
+        F.col(KEY).alias(merging.REPLACED), F.col("cluster_id").alias(merging.KEPT)
+    ).checkpoint()
+    merged = {name: merging.without_copies(merging.with_kept_ids(df, ids, KEY)) for name, df in raw.items()}
+    version = storage.publish_together(spark, merged | {"replaced_ids": ids}, out)
+
+    marked = read_table(spark, root, "data_dictionary").where("is_identifier").select("table_name", "variable").distinct().collect()
+    reports = []
+    for name, before in raw.items():
+        after = spark.read.schema(before.schema).parquet(f"{version}/{name}")
+        identifiers = [r["variable"] for r in marked if r["table_name"] == name and r["variable"] in before.columns]
+        reports.append(merging.merge_report(name, before, after, ids, identifiers, KEY))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def lab_site_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """Laboratories whose values for a test are distributed unlike all others': wrong units or calibration."""
+    return labs.site_disagreement(read_table(spark, root, "lab_results"))
+
+
 def patient_match_model(spark: SparkSession, root: str) -> DataFrame:
     """Learn how far one person's registrations differ; score candidate id pairs."""
     return matching.match_model(read_table(spark, root, "patients"), KEY)
@@ -148,7 +178,7 @@ def lab_stream_daily_quality(
     out_dir = storage.claim(spark, out_dir or storage.job_dir(spark, "lab_stream_daily_quality", root))
     registered = read_table(spark, root, "patients")
     query = lab_feed.start_daily_quality(
-        spark, feed or feed_glob(root, "lab_results"), SCHEMAS["lab_results"], registered, out_dir
+        spark, feed or feed_glob(root, "lab_results"), SCHEMAS["lab_results"], out_dir
     )
     query.awaitTermination()
     return lab_feed.read_daily(spark, out_dir, registered)

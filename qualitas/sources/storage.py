@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,3 +173,17 @@ def merge_versioned(spark: SparkSession, incoming: DataFrame, table_path: str, r
     if existing is not None:
         combined = spark.read.schema(incoming.schema).parquet(existing).unionByName(incoming)
     return write_next_version(spark, reduce(combined), table_path)
+
+
+def publish_together(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> str:
+    """Write several tables as one new version under ``path``; return the version's folder.
+
+    The version counts only once all tables are complete, so readers of ``current_version``
+    see either all of them as they were or all of them anew.
+    """
+    seen, _ = _versions(spark, path)
+    target = f"{path}/{VERSION_PREFIX}{(seen[-1] + 1 if seen else 1):06d}"
+    run_concurrently([lambda df=df, name=name: write_table(df, f"{target}/{name}") for name, df in tables.items()])
+    fs, folder, jvm = _filesystem(spark, target)
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), True).close()
+    return target

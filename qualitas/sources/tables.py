@@ -68,6 +68,9 @@ SCHEMAS: dict[str, StructType] = {
     "snapshot_sources": _schema(
         ("snapshot_date", DateType()), ("data", S), ("parameters", S), ("data_dictionary", S),
     ),
+    "snapshot_tables": _schema(
+        ("snapshot_date", DateType()), ("dimension", S), ("table_name", S), ("variables", ArrayType(S, True)),
+    ),
 }
 
 RAW_TABLES = ("patients", "diagnoses", "treatments", "lab_results")

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from compare import same_rows
+from compare import duckdb_rows, same_rows, sql_text
 from qualitas.plans import registry_jobs, scoring_jobs
 from qualitas.sources import storage
 from qualitas.sources.tables import SCHEMAS, read_table
@@ -94,19 +94,23 @@ def test_stream_resumes_and_updates_late_days(spark, sf001, tmp_path):
     late = labs.where(F.col("result_id") % 2 == 1)
     early.write.parquet(str(feed / "part1"))
     schema = SCHEMAS["lab_results"]
-    lab_feed.start_daily_quality(spark, str(feed / "*"), schema, patients, out).awaitTermination()
+    lab_feed.start_daily_quality(spark, str(feed / "*"), schema, out).awaitTermination()
     after_first = _rows(lab_feed.read_daily(spark, out, patients))
     late.write.parquet(str(feed / "part2"))
-    lab_feed.start_daily_quality(spark, str(feed / "*"), schema, patients, out).awaitTermination()
+    lab_feed.start_daily_quality(spark, str(feed / "*"), schema, out).awaitTermination()
     final = _rows(lab_feed.read_daily(spark, out, patients))
-    expected = _rows(lab_feed.daily_counts(labs.withColumn("received_day", F.to_date("received_at")), patients))
+    expected = duckdb_rows(sf001, sql_text("lab_stream_daily_quality"), ["lab_results", "patients"])
     ok, msg = same_rows(final, expected)
     assert ok, msg
     assert sum(r[1] for r in after_first) < sum(r[1] for r in final)
     # A third run with nothing new changes nothing.
-    lab_feed.start_daily_quality(spark, str(feed / "*"), schema, patients, out).awaitTermination()
+    lab_feed.start_daily_quality(spark, str(feed / "*"), schema, out).awaitTermination()
     ok, msg = same_rows(_rows(lab_feed.read_daily(spark, out, patients)), expected)
     assert ok, msg
+    # Patients who are registered later match the messages that came before.
+    everyone = labs.select("pnum").distinct()
+    unmatched = sum(r["unmatched"] for r in lab_feed.read_daily(spark, out, everyone).collect())
+    assert unmatched == labs.where("pnum is null or pnum = 999999999").count() < sum(r[5] for r in final)
 
 
 def test_approximate_entity_counts(spark, sf001):
@@ -195,7 +199,7 @@ def test_stored_report_tables_match_queries(spark, sf001, tmp_path):
         ok, msg = same_rows(_rows(stored), _rows(want))
         assert ok, (name, msg)
     refused = {(r[0], r[1]): r[2] for r in spark.read.parquet(f"{out}/refused").select("snapshot_date", "dimension", "refused").collect()}
-    manifest = flag_scores.snapshot_manifest(spark, sf001)
+    manifest = flag_scores.snapshot_manifest(spark, sf001, str(tmp_path / "manifest"))
     expected = {}
     for r in manifest.where(F.col("dimension").isin("Completeness", "Accuracy")).collect():
         expected[(r["snapshot_date"], r["dimension"])] = expected.get((r["snapshot_date"], r["dimension"]), False) or r["refused"]
