@@ -167,6 +167,69 @@ def refused_snapshots(cell_flags: DataFrame, key: str = "pnum") -> DataFrame:
     )
 
 
+# ------------------------------------------------- tables and dataset in one go
+
+
+def for_each_scope(df: DataFrame) -> DataFrame:
+    """Every row twice: for its own table, and with a NULL table for the whole dataset.
+
+    One aggregate then gives table and overall figures, instead of one scan for each.
+    """
+    others = [c for c in df.columns if c != TABLE]
+    return df.select(*others, F.explode(F.array(F.col(TABLE), F.lit(None).cast("string"))).alias(TABLE))
+
+
+def variables_by_scope(cell_flags: DataFrame) -> DataFrame:
+    """Number of variables per snapshot, dimension and table, and per dataset (NULL table)."""
+    named = cell_flags.select(SNAP, DIM, TABLE, VAR).distinct()
+    return for_each_scope(named).groupBy(SNAP, DIM, TABLE).agg(F.count(F.lit(1)).alias("n_variables"))
+
+
+def _with_variables(variables: DataFrame, sums: DataFrame) -> DataFrame:
+    sums = sums.withColumnsRenamed({SNAP: "_snap", DIM: "_dim", TABLE: "_table"})
+    same = (F.col(SNAP) == F.col("_snap")) & (F.col(DIM) == F.col("_dim")) & F.col(TABLE).eqNullSafe(F.col("_table"))
+    return variables.join(sums, same, "left").drop("_snap", "_dim", "_table")
+
+
+def summed_by_scope(flags: DataFrame, summary: DataFrame, key: str = "pnum") -> DataFrame:
+    """Completeness and accuracy of each table and, with a NULL table, of the dataset.
+
+    The figures are those of ``summed_by_table`` and ``summed_overall``; refused snapshots have no
+    row for the dataset.  ``summary`` is the ``entity_summary`` of ``flags``.
+    """
+    entities = for_each_scope(summary).groupBy(SNAP, DIM, TABLE, key).agg(
+        F.max(F.col("repeated").cast("int")).alias("repeated"), F.sum("p").alias("p"), F.sum("k").alias("k"), F.sum("cells").alias("cells")
+    )
+    sums = entities.groupBy(SNAP, DIM, TABLE).agg(
+        F.count(F.lit(1)).alias("n_entities"), F.max("repeated").alias("refused"),
+        F.sum("p").alias("p"), F.sum("k").alias("k"), F.sum("cells").alias("cells"),
+    )
+    found = _with_variables(variables_by_scope(flags), sums)
+    whole = F.col(TABLE).isNull()
+    total = F.when(whole, F.col("n_entities") * F.col("n_variables")).otherwise(F.col("cells"))
+    absent = F.when(whole & (F.col(DIM) != "Completeness"), total - F.col("k")).otherwise(F.lit(0))
+    return found.where(~whole | (F.col("refused") == 0)).select(
+        SNAP, DIM, TABLE, "n_entities", "n_variables", (F.col("p") + absent).alias("passed_cells"), total.alias("total_cells")
+    )
+
+
+def validity_by_scope(cell_flags: DataFrame, by_entity: DataFrame, key: str = "pnum") -> DataFrame:
+    """Validity of each table and, with a NULL table, of the dataset, at the lower bound.
+
+    The figures are those of ``validity_by_table`` and ``validity_overall``, from one aggregate per
+    snapshot, table and entity.
+    """
+    per_table = by_entity.groupBy(SNAP, TABLE, key).agg(F.sum("lower").alias("lower"), F.count(F.lit(1)).alias("k"))
+    entities = for_each_scope(per_table).groupBy(SNAP, TABLE, key).agg(F.sum("lower").alias("lower"), F.sum("k").alias("k"))
+    sums = entities.groupBy(SNAP, F.lit("Validity").alias(DIM), TABLE).agg(
+        F.count(F.lit(1)).alias("n_entities"), F.sum("lower").alias("lower"), F.sum("k").alias("k")
+    )
+    found = _with_variables(variables_by_scope(of_dimension(cell_flags, "Validity")), sums).fillna(0, ["n_entities", "lower", "k"])
+    total = F.col("n_entities") * F.col("n_variables")
+    absent = F.when(F.col(TABLE).isNull(), total - F.col("k")).otherwise(F.lit(0))
+    return found.select(SNAP, DIM, TABLE, "n_entities", "n_variables", (F.col("lower") + absent).alias("passed_cells"), total.alias("total_cells"))
+
+
 # ----------------------------------------------------------------- validity
 
 

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+BLOCK = 1_000_000
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], renamed: Sequence[str]):
     cond = None
     for col, other in zip(cols, renamed):
@@ -66,6 +69,11 @@ def flag_duplicates(
         firsts, _null_safe_on(copies, firsts, id_cols, renamed), "inner"
     )
     is_first = F.col("_qualitas_place").eqNullSafe(F.col("_qualitas_first"))
-    copy = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_qualitas_n"))).alias("_qualitas_copy")
-    each = joined.select(*[copies[c] for c in df.columns], is_first.alias("_qualitas_is_first"), copy)
+    # A row may be there a billion times: its copies are counted out in blocks, so that no array
+    # is longer than ``BLOCK``.
+    n, start = F.col("_qualitas_n"), F.col("_qualitas_start")
+    block = F.explode(F.sequence(F.lit(1).cast("long"), n, F.lit(BLOCK).cast("long"))).alias("_qualitas_start")
+    blocks = joined.select(*[copies[c] for c in df.columns], is_first.alias("_qualitas_is_first"), "_qualitas_n", block)
+    copy = F.explode(F.sequence(start, F.least(n, start + (BLOCK - 1)))).alias("_qualitas_copy")
+    each = blocks.select(*df.columns, "_qualitas_is_first", copy)
     return each.select(*df.columns, (~(F.col("_qualitas_is_first") & (F.col("_qualitas_copy") == 1))).alias(flag))

@@ -14,10 +14,11 @@ person agree (``m``) and how often two different people agree by chance
   id pairs (pairs outside the candidates count as non-matches), from a
   histogram of candidate pair weights, with ``m`` and ``u`` held fixed.
 
-Candidates come from several exact blocking keys (for example birth date and
-family name), taken from every registration of an id, also earlier ones.  All
-ids that share a key are paired; a key on names alone also holds the postcode,
-which keeps its groups small.
+Candidates come from several exact blocking keys, taken from every registration
+of an id, also earlier ones.  All ids that share a key are paired.  Each key holds
+three fields, so that a placeholder birth date or a common name alone pairs nobody;
+a field that may be misspelled takes part with its first or its last letter, since
+one typo leaves one of them as it was.
 
 Value frequencies, known-match agreement and the weight histogram are Spark
 aggregates; only their few summary numbers reach the driver, and every pair
@@ -28,8 +29,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qualitas.operators.patients import latest_registrations, name_key, present
@@ -37,8 +39,15 @@ from qualitas.sources.storage import shared_dir
 
 FIELDS = ("given_name", "family_name", "birth_date", "sex", "postcode")
 # Blocking keys: registrations sharing all fields of a key become candidates.
-# The postcode keeps the groups of common names small.
-BLOCKS = (("birth_date", "family_name"), ("birth_date", "given_name"), ("given_name", "family_name", "postcode"))
+BLOCKS = (
+    ("birth_date", "family_name", "first of given_name"),
+    ("birth_date", "family_name", "last of given_name"),
+    ("birth_date", "family_name", "postcode"),
+    ("birth_date", "given_name", "first of family_name"),
+    ("birth_date", "given_name", "last of family_name"),
+    ("birth_date", "given_name", "postcode"),
+    ("given_name", "family_name", "postcode"),
+)
 # Names agree within this many single-character edits (typos); a family name
 # also agrees with itself extended by a suffix.
 NAME_EDITS = 1
@@ -51,18 +60,17 @@ def comparable_registrations(patients: DataFrame, key: str = "pnum") -> DataFram
 
 def candidate_pairs(regs: DataFrame, key: str = "pnum", blocks: Sequence[Sequence[str]] = BLOCKS) -> DataFrame:
     """Distinct id pairs ``(id_a < id_b)`` sharing at least one blocking key."""
-    parts = []
-    for block in blocks:
-        filled = F.col(block[0]).isNotNull()
-        for c in block[1:]:
-            filled = filled & F.col(c).isNotNull()
-        usable = regs.where(filled).select(*block, key).distinct()
-        one, two = (usable.withColumnRenamed(key, name) for name in ("id_a", "id_b"))
-        parts.append(one.join(two, list(block)).where("id_a < id_b").select("id_a", "id_b"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    def part(field: str) -> Column:
+        side, _, name = field.rpartition(" of ")
+        return {"": F.col(name), "first": F.left(name, F.lit(1)), "last": F.right(name, F.lit(1))}[side]
+
+    keys = []
+    for number, block in enumerate(blocks):
+        filled = reduce(Column.__and__, [part(f).isNotNull() for f in block])
+        keys.append(F.when(filled, F.xxhash64(F.lit(number), *map(part, block))))
+    members = regs.select(key, F.explode(F.array_compact(F.array(*keys))).alias("block")).distinct()
+    one, two = (members.withColumnRenamed(key, name) for name in ("id_a", "id_b"))
+    return one.join(two, "block").where("id_a < id_b").select("id_a", "id_b").distinct()
 
 
 def compare_pairs(

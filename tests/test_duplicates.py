@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from qualitas.operators import duplicates
 from qualitas.operators.duplicates import flag_duplicates
 
 ROWS = st.lists(
@@ -51,3 +52,10 @@ def test_example_rows(spark):
     assert first == Counter([(1, "a", False), (1, "a", True), (1, "b", False), (None, "a", False), (None, "a", True)])
     none = Counter(tuple(r) for r in flag_duplicates(df, ["k", "v"], keep="none").collect())
     assert none == Counter([(1, "a", True), (1, "a", True), (1, "b", False), (None, "a", True), (None, "a", True)])
+
+
+def test_copies_are_written_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "BLOCK", 4)
+    df = spark.createDataFrame([(1, "a")] * 11 + [(1, "b")] + [(2, "c")] * 4, "id bigint, x string")
+    got = Counter(tuple(r) for r in flag_duplicates(df, ["id"]).collect())
+    assert got == {(1, "a", False): 1, (1, "a", True): 10, (1, "b", True): 1, (2, "c", False): 1, (2, "c", True): 3}

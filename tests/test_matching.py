@@ -26,6 +26,16 @@ def test_all_pairs_and_earlier_names_are_candidates(spark):
     assert {tuple(r) for r in matching.candidate_pairs(regs).collect()} == {(1, 2), (1, 3)}
 
 
+def test_a_placeholder_birth_date_pairs_few(spark):
+    # Made-up people of one surname, all with the date that stands for an unknown one.
+    names = [f"{a}{b}{c}" for a in "abcdefghij" for b in "aeiou" for c in "klmnopqrstuvwxyzabcd"]
+    rows = [(i, name, "lee", "1900-01-01", str(i)) for i, name in enumerate(names)] + [(5000, "bako", "lee", "1900-01-01", None)]
+    regs = spark.createDataFrame(rows, "pnum long, given_name string, family_name string, birth_date string, postcode string")
+    pairs = {tuple(r) for r in matching.candidate_pairs(regs).collect()}
+    assert len(names) == 1000 and len(pairs) < 1000 * 999 / 2 / 5
+    assert (names.index("bak"), 5000) in pairs
+
+
 def test_exact_duplicates_score_as_matches(spark, data_dir):
     import os
 
