@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualitas.functions.checks import percent
+from qualitas.operators import cells
 
 SNAP, DIM, TABLE = "snapshot_date", "dimension", "table_name"
 UNIQUENESS = "Uniqueness"
@@ -38,6 +39,29 @@ def delivery_check(declared: DataFrame, dup_flags: DataFrame, cell_flags: DataFr
     )
 
 
+def declared_scope_scores(declared: DataFrame, cell_flags: DataFrame, key: str = "pnum") -> DataFrame:
+    """Overall scores on every variable that a snapshot should hold, delivered or not.
+
+    A variable without any cell acts like a column of an empty table: every patient lacks it, which
+    fails completeness and passes validity and accuracy.  Refused snapshots have no row.
+    """
+    variable = [SNAP, DIM, TABLE, "variable"]
+    wanted = declared.where(F.col(DIM) != UNIQUENESS).select(SNAP, DIM, TABLE, F.explode("variables").alias("variable"))
+    absent = wanted.where("variable is not null").distinct().join(cell_flags.select(*variable).distinct(), variable, "left_anti")
+    absent = absent.groupBy(SNAP, DIM).agg(F.count(F.lit(1)).alias("undelivered_variables"))
+    by_entity_flags = cell_flags.where(F.col(DIM).isin(*cells.ENTITY_GRAIN))
+    delivered = cells.summed_by_scope(by_entity_flags, cells.entity_summary(by_entity_flags, key), key).union(
+        cells.validity_by_scope(cell_flags, cells.validity_by_entity(cell_flags, key), key)
+    )
+    found = delivered.where(F.col(TABLE).isNull()).join(absent, [SNAP, DIM], "left").fillna(0, ["undelivered_variables"])
+    added = F.when(F.col(DIM) == "Completeness", 0).otherwise(F.col("undelivered_variables") * F.col("n_entities"))
+    found = found.withColumns({
+        "passed_cells": (F.col("passed_cells") + added).cast("double"), "n_variables": F.col("n_variables") + F.col("undelivered_variables")
+    })
+    score = percent(F.col("passed_cells"), F.col("n_entities") * F.col("n_variables")).alias("score")
+    return found.select(SNAP, DIM, "n_entities", "n_variables", "undelivered_variables", "passed_cells", score)
+
+
 def staleness(dup_flags: DataFrame, cell_flags: DataFrame, patients: DataFrame, labs: DataFrame, key: str = "pnum") -> DataFrame:
     """How many of each snapshot's patients are new, gone, or have news since then.
 

@@ -216,6 +216,11 @@ def snapshot_delivery_check(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.delivery_check(read_table(spark, root, "snapshot_tables"), _dup(spark, root), _cells(spark, root))
 
 
+def declared_scope_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Overall scores that also count the variables of empty and undelivered tables."""
+    return deliveries.declared_scope_scores(read_table(spark, root, "snapshot_tables"), _cells(spark, root), KEY)
+
+
 def snapshot_staleness(spark: SparkSession, root: str) -> DataFrame:
     """How far each scored snapshot lags behind the registry and the lab feed."""
     registry, labs = read_table(spark, root, "patients"), read_table(spark, root, "lab_results")

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from qualitas.operators.deliveries import delivery_check, staleness
+from qualitas.operators.deliveries import declared_scope_scores, delivery_check, staleness
 from qualitas.operators.failures import failure_follow_up, joint_failures
 from qualitas.operators.labs import site_disagreement
 from qualitas.operators.ordering import number_rows, running_totals
@@ -80,6 +80,21 @@ def test_delivery(spark):
     }
 
 
+def test_scores_on_the_declared_scope(spark, sf001):
+    made = [(Q1, d, "t", p, v, f) for d in ("Completeness", "Validity", "Accuracy") for p, v, f in ((1, "a", 1.0), (2, "a", 0.0))]
+    made += [(Q2, "Accuracy", "t", 1, "a", 1.0), (Q2, "Accuracy", "t", 1, "a", 1.0)]
+    declared = [(Q1, d, t, ["a", "b", "b", None]) for d in ("Completeness", "Validity") for t in ("t", "gone")] + [(Q1, "Accuracy", "t", None)]
+    scores = declared_scope_scores(spark.createDataFrame(declared, SCHEMAS["snapshot_tables"]), cells(spark, made))
+    assert {r.dimension: tuple(r)[2:] for r in scores.collect()} == {
+        "Completeness": (2, 4, 3, 1.0, 12.5), "Validity": (2, 4, 3, 7.0, 87.5), "Accuracy": (2, 1, 0, 1.0, 50.0),
+    }
+    nothing = spark.createDataFrame([], SCHEMAS["snapshot_tables"])
+    same = declared_scope_scores(nothing, flag_scores.read_table(spark, sf001, "cell_flags"))
+    got = {(r.snapshot_date, r.dimension): pytest.approx(r.score) for r in same.collect()}
+    overall = flag_scores.scorecard(spark, sf001).where("table_name is null and dimension <> 'Uniqueness'").collect()
+    assert got == {(r.snapshot_date, r.dimension): r.score for r in overall}
+
+
 def test_staleness(spark):
     made = [(Q1, "Validity", "t", p, "v", 1.0) for p in (1, 2, 3, None)] + [(Q2, "Validity", "t", None, "v", 1.0)]
     day = lambda text: datetime.datetime.fromisoformat(text)
