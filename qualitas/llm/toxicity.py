@@ -7,16 +7,20 @@ words, so ordinary wording compresses alike with either and does not disturb the
 difference.
 
 Toxic texts are mostly ordinary words, so the toxic dictionary is made of those
-letter sequences that clearly more toxic than ordinary documents contain.  A
-logistic curve turns the differences of a text's windows into a probability; it
-is fitted on documents that the dictionaries used for it have not seen.
+word beginnings that clearly more toxic than ordinary documents contain.  They
+also cover inflected forms.  Letters are written so that a beginning is only
+matched at the beginning of a word.  A logistic curve turns the number of better
+compressed windows into a probability; it is fitted on documents that the
+dictionaries used for it have not seen.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +32,18 @@ from pyspark.sql import types as T
 from .frames import beside_text, map_batches, with_columns_back
 
 WINDOW = 8
-GRAM = 5
+#: Letters of the shortest word beginning that is compared, with the blank before it.
+SHORTEST = 5
+#: A text uses a word beginning often if at least one of so many words has it.
+OFTEN = 200
 COMMON_BYTES = 4000
-#: How many standard errors the share of toxic documents with a letter sequence lies above the ordinary share.
-LEAST_Z = 5.0
 _SEPARATORS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-# A match of six bytes is a whole short word with its spaces; shorter ones occur in any text.
 _SETTINGS = {
     "window_log": 17,
     "chain_log": 12,
     "hash_log": 14,
     "search_log": 3,
-    "min_match": 6,
+    "min_match": SHORTEST,
     "target_length": 0,
     "strategy": zstandard.STRATEGY_LAZY,
     "write_content_size": False,
@@ -58,46 +62,76 @@ def _word_pairs(text: str | None) -> set[tuple[bytes, bytes]]:
     return set(zip([b"", *words], words))
 
 
-def _padded(words: set[bytes]) -> list[bytes]:
-    return [b" " + w + b" " for w in words]
+def _beginnings(texts: Sequence[set[tuple[bytes, bytes]]], wanted: Container[bytes] | None = None) -> Iterator[tuple[list, int]]:
+    """Per text: the ``wanted`` beginnings of each word that has any, and the number of words.
 
-
-def _gram_counts(texts: Sequence[set[tuple[bytes, bytes]]]) -> Counter:
-    """In how many texts each letter sequence occurs, in a word whose predecessor no earlier text has there.
-
-    So a passage that was copied between documents counts once.
+    Words that follow the same word as in an earlier text are left out, so a
+    passage that was copied between documents counts once.
     """
-    count, seen = Counter(), set()
+    seen = set()
     for pairs in texts:
         new = pairs - seen
         seen |= new
-        count.update({w[i : i + GRAM] for w in _padded({w for _, w in new}) for i in range(len(w) - GRAM + 1)})
-    return count
-
-
-def toxic_sequences(toxic: Sequence[set], ordinary: Sequence[set]) -> list[bytes]:
-    """Letter sequences that clearly more toxic than ordinary documents contain, longest last."""
-    in_toxic, in_ordinary = _gram_counts(toxic), _gram_counts(ordinary)
-    n1, n0 = len(toxic), len(ordinary)
-
-    def stands_out(gram: bytes, count: int) -> bool:
-        other = in_ordinary[gram]
-        share = (count + other + 1) / (n1 + n0 + 2)
-        error = (share * (1 - share) * (1 / n1 + 1 / n0)) ** 0.5
-        return count >= 3 and count / n1 >= 3 * other / n0 and (count / n1 - other / n0) / error >= LEAST_Z
-
-    chosen = {g for g, c in in_toxic.items() if stands_out(g, c)}
-    runs = set()
-    for word in _padded({w for pairs in toxic for _, w in pairs}):
-        begin = None
-        for i in range(len(word) - GRAM + 2):
-            if word[i : i + GRAM] in chosen and i <= len(word) - GRAM:
-                begin = i if begin is None else begin
-            elif begin is not None:
-                runs.add(word[begin : i + GRAM - 1])
-                begin = None
-    ordered = sorted(runs, key=lambda r: (len(r), r))
-    return [r for i, r in enumerate(ordered) if not any(r in longer for longer in ordered[i + 1 :])]
+        padded = (b" " + w + b" " for _, w in new)
+        words = ([w[:n] for n in range(SHORTEST, len(w) + 1) if wanted is None or w[:n] in wanted] for w in padded)
+        yield [w for w in words if w], len(new)
+
+
+def _text_counts(texts: Iterable[tuple[list, int]]) -> Counter:
+    """In how many texts each word beginning occurs, and in how many it occurs often."""
+    texts_with = Counter()
+    for words, length in texts:
+        count = Counter(chain.from_iterable(words))
+        texts_with.update((b, False) for b in count)
+        texts_with.update((b, True) for b, n in count.items() if n >= max(2, length / OFTEN))
+    return texts_with
+
+
+def _surprise(toxic: int, ordinary: int, share: float) -> float:
+    """Minus the logarithm of a bound on the chance that so many of these texts are toxic, if ``share`` of all are."""
+    part = toxic / (toxic + ordinary)
+    if part <= share:
+        return 0.0
+    rest = (1 - part) * log((1 - part) / (1 - share)) if part < 1 else 0.0
+    return (toxic + ordinary) * (part * log(part / share) + rest)
+
+
+def toxic_beginnings(toxic: Sequence[set], ordinary: Sequence[set]) -> list[bytes]:
+    """Word beginnings that clearly more toxic than ordinary texts contain, or contain often; the clearest last.
+
+    They are taken one after the other, and words with one of them no longer
+    count for the next.  What chance alone would bring about among so many
+    beginnings is not taken.
+    """
+    share = len(toxic) / (len(toxic) + len(ordinary))
+    in_toxic = _text_counts(_beginnings(toxic))
+    in_ordinary = _text_counts(_beginnings(ordinary, {b for b, _ in in_toxic}))
+    least = log(len(in_toxic) + 1)
+    clear = {use[0] for use, n in in_toxic.items() if _surprise(n, in_ordinary[use], share) > least}
+    del in_toxic, in_ordinary
+    groups = [list(_beginnings(texts, clear)) for texts in (toxic, ordinary)]
+    chosen = []
+    while True:
+        in_toxic, in_ordinary = (_text_counts(texts) for texts in groups)
+        ranked = ((_surprise(n, in_ordinary[use], share), len(use[0]), use[0]) for use, n in in_toxic.items())
+        surprise, _, best = max(ranked, default=(0.0, 0, b""))
+        if surprise <= least:
+            return chosen[::-1]
+        chosen.append(best)
+        groups = [[([w for w in words if best not in w], n) for words, n in texts] for texts in groups]
+
+
+def by_beginning(words: bytes) -> bytes:
+    """Words between blanks, with each letter replaced by a checksum of its word up to there.
+
+    So equal bytes mean words that begin alike, and the end of one word does not
+    match the middle of another.
+    """
+    letters = np.frombuffer(words, np.uint8)
+    at = np.arange(len(letters))
+    blank = np.maximum.accumulate(np.where(letters == 32, at, 0))
+    total = np.cumsum(letters * (2 * (at - blank) + 37))
+    return (total - total[blank] + 32).astype(np.uint8).tobytes()
 
 
 class Dictionaries:
@@ -107,13 +141,13 @@ class Dictionaries:
         count = Counter(w for pairs in ordinary for _, w in pairs)
         common = sorted(count, key=lambda w: (count[w], w))
         self.ordinary = (b" " + b" ".join(common) + b" ")[-COMMON_BYTES:]
-        self.toxic = b"".join(toxic_sequences(toxic, ordinary)) + self.ordinary
+        self.toxic = b"".join(toxic_beginnings(toxic, ordinary)) + self.ordinary
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         settings = zstandard.ZstdCompressionParameters(**_SETTINGS)
         return [
             zstandard.ZstdCompressor(
-                dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+                dict_data=zstandard.ZstdCompressionDict(by_beginning(content), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
                 compression_params=settings,
             )
             for content in (self.ordinary, self.toxic)
@@ -121,17 +155,17 @@ class Dictionaries:
 
 
 def features(texts: Sequence[str | None], compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
-    """Per text: a constant, the largest saving of a window, and how frequent and how many savings are."""
+    """Per text: a constant, how many windows there are, how many the toxic dictionary shortens, and their share."""
     out = np.zeros((len(texts), 4))
     out[:, 0] = 1
     for i, text in enumerate(texts):
         words = normal_words(text)
         if not words:
             continue
-        windows = [b" " + b" ".join(words[k : k + WINDOW]) + b" " for k in range(0, len(words), WINDOW)]
+        windows = [by_beginning(b" " + b" ".join(words[k : k + WINDOW]) + b" ") for k in range(0, len(words), WINDOW)]
         plain, toxic = ([len(c) for c in z.multi_compress_to_buffer(windows, threads=1)] for z in compressors)
-        saved = np.maximum(np.subtract(plain, toxic), 0)
-        out[i, 1:] = min(saved.max(), 8), np.sqrt(saved.mean()), np.log1p((saved > 1).sum())
+        shorter = np.greater(plain, toxic)
+        out[i, 1:] = np.log1p(len(windows)), np.log1p(shorter.sum()), np.sqrt(shorter.mean())
     return out
 
 
@@ -194,6 +228,7 @@ def train_toxicity(
     labels: DataFrame,
     usable: Column | None = None,
     per_class: int = 1500,
+    longest: int = 100_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -201,7 +236,8 @@ def train_toxicity(
     """Train on at most ``per_class`` documents of each label, picked by a hash of their id.
 
     ``usable`` restricts the rows of ``labels`` that may be learned from.  The
-    bound keeps the training set small enough for one machine.  Where it leaves
+    bound keeps the training set small enough for one machine, and so does
+    ``longest``: texts of more characters are scored but not learned from.  Where it leaves
     out documents of a label, the others count for them, so a score means the same
     for any number of labels.  NULL labels and ids are left out, and an id counts once, with the
     smallest of its texts.
@@ -214,6 +250,7 @@ def train_toxicity(
     stands_for = tuple(max(1.0, labelled.get(k, 0) / per_class) for k in (0, 1))
     picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(per_class) for k in (0, 1)]
     texts = documents.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    texts = texts.where(F.coalesce(F.char_length("text"), F.lit(0)) <= longest)
     rows = texts.join(F.broadcast(picked[0].union(picked[1])), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
     rows = rows.orderBy(F.xxhash64("id"), "id").collect()
     return fit_toxicity([r.text for r in rows], [r.label for r in rows], stands_for)

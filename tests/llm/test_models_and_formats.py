@@ -168,6 +168,23 @@ def test_toxicity_on_held_out_texts():
     assert fit_toxicity(["a", "b"], [0, 0]).scores(["x"])[0] < 0.5
 
 
+def test_toxicity_knows_inflected_words():
+    # Made-up texts; "snarl" with any ending stands for a toxic word.  Ordinary texts have it inside of words.
+    random.seed(3)
+    endings = ["ing", "ed", "er", "ish", "ly", "ful", "est", "ous"]
+    plain = ["".join(random.choices("abdeiklmnorstu", k=6)) for _ in range(400)]
+
+    def text(toxic):
+        stems = [("snarl" if toxic else "unsnarl") + random.choice(endings) for _ in range(3)]
+        return " ".join(random.sample(random.choices(plain, k=100) + stems, 103))
+
+    labels = [int(i % 5 == 0) for i in range(500)]
+    model = fit_toxicity([text(t) for t in labels], labels)
+    assert b" snarl" in model.dictionaries.toxic
+    scores = model.scores([text(t) for t in labels])
+    assert sum((s >= 0.7) == bool(t) for s, t in zip(scores, labels)) >= 0.97 * len(labels)
+
+
 def test_toxicity_scores_do_not_depend_on_the_sample_size(shared_spark):
     # Made-up texts; "grumbling" stands for a toxic word, which a third of the toxic texts lack.
     random.seed(2)
