@@ -154,6 +154,17 @@ class Dictionaries:
         ]
 
 
+def windows(words: list[bytes]) -> list[bytes]:
+    """``words`` in windows, coded by their beginnings, a thousand windows at a time."""
+    found = []
+    for k in range(0, len(words), 1000 * WINDOW):
+        text = b" " + b" ".join(words[k : k + 1000 * WINDOW]) + b" "
+        blanks = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+        bounds, coded = [*blanks[:-1:WINDOW], blanks[-1]], by_beginning(text)
+        found += [coded[begin : end + 1] for begin, end in zip(bounds, bounds[1:])]
+    return found
+
+
 def features(texts: Sequence[str | None], compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
     """Per text: a constant, how many windows there are, how many the toxic dictionary shortens, and their share."""
     out = np.zeros((len(texts), 4))
@@ -162,10 +173,10 @@ def features(texts: Sequence[str | None], compressors: list[zstandard.ZstdCompre
         words = normal_words(text)
         if not words:
             continue
-        windows = [by_beginning(b" " + b" ".join(words[k : k + WINDOW]) + b" ") for k in range(0, len(words), WINDOW)]
-        plain, toxic = ([len(c) for c in z.multi_compress_to_buffer(windows, threads=1)] for z in compressors)
+        parts = windows(words)
+        plain, toxic = ([len(c) for c in z.multi_compress_to_buffer(parts, threads=1)] for z in compressors)
         shorter = np.greater(plain, toxic)
-        out[i, 1:] = np.log1p(len(windows)), np.log1p(shorter.sum()), np.sqrt(shorter.mean())
+        out[i, 1:] = np.log1p(len(parts)), np.log1p(shorter.sum()), np.sqrt(shorter.mean())
     return out
 
 
