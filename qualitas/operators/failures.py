@@ -79,32 +79,55 @@ def joint_failures(cell_flags: DataFrame, key: str = "pnum") -> DataFrame:
     )
 
 
+def numbered_variables(cell_flags: DataFrame) -> DataFrame:
+    """Every variable's place among the bits of its dimension: a block, and one of 64 bits in it."""
+    number = F.row_number().over(Window.partitionBy(DIM).orderBy("name")) - 1
+    variables = cell_flags.where(F.col(DIM).isNotNull()).select(DIM, F.struct(TABLE, VAR).alias("name")).distinct()
+    return variables.withColumn("number", number).select(
+        DIM, "name", F.expr("number div 64").alias("block"), F.expr("shiftleft(1L, number % 64)").alias("bit")
+    )
+
+
+def patient_states(cell_flags: DataFrame, variables: DataFrame, key: str = "pnum") -> DataFrame:
+    """Which variables each patient has in a snapshot, and which of them fail, as bits."""
+    rows = cell_flags.where(F.col(key).isNotNull()).select(SNAP, DIM, F.struct(TABLE, VAR).alias("name"), key, is_failing().alias("fails"))
+    bits = rows.join(F.broadcast(variables), [DIM, "name"])
+    return bits.groupBy(SNAP, DIM, "block", key).agg(
+        F.bit_or("bit").alias("present"), F.bit_or(F.when(F.col("fails"), F.col("bit")).otherwise(0)).alias("failing")
+    )
+
+
 def failure_follow_up(cell_flags: DataFrame, key: str = "pnum") -> DataFrame:
     """What became of failing cells between consecutive snapshots, per variable.
 
-    Every row counts for its own snapshot and as the state before the next one, so one aggregate
-    by patient and variable sees both states.
+    Every state counts for its own snapshot and as the state before the next one, so one aggregate
+    by patient sees both.  A patient's cells are bits of a few numbers: an aggregate with a row for
+    every cell would need many times the memory.
     """
     dates = cell_flags.select(DIM, SNAP).distinct()
     in_time = Window.partitionBy(DIM).orderBy(SNAP)
     dates = dates.select(DIM, SNAP, F.lag(SNAP).over(in_time).alias("previous_date"), F.lead(SNAP).over(in_time).alias("next_date"))
+    variables = numbered_variables(cell_flags)
 
-    rows = cell_flags.where(F.col(key).isNotNull()).select(*VARIABLE, SNAP, key, is_failing().alias("failing"))
-    per_cell = rows.groupBy(*VARIABLE, SNAP, key).agg(F.max("failing").alias("failing")).join(dates.drop("previous_date"), [DIM, SNAP])
-    nothing = F.lit(None).cast("boolean")
-    states = F.array(
-        F.struct(F.col(SNAP).alias("period"), F.col("failing").alias("now"), nothing.alias("before")),
-        F.struct(F.col("next_date").alias("period"), nothing.alias("now"), F.col("failing").alias("before")),
+    states = patient_states(cell_flags, variables, key).join(F.broadcast(dates.drop("previous_date")), [DIM, SNAP])
+    nothing = F.lit(0).cast("long")
+    periods = F.array(
+        F.struct(F.col(SNAP).alias("period"), "present", "failing", nothing.alias("was_present"), nothing.alias("was_failing")),
+        F.struct(F.col("next_date").alias("period"), nothing.alias("present"), nothing.alias("failing"), F.col("present").alias("was_present"), F.col("failing").alias("was_failing")),
     )
-    both = per_cell.select(*VARIABLE, key, F.explode(states).alias("s")).select(*VARIABLE, key, "s.*")
-    cells = both.groupBy(*VARIABLE, "period", key).agg(F.max("now").alias("now"), F.max("before").alias("before"))
-    now, before = F.col("now"), F.col("before")
-    counted = cells.groupBy(F.col("period").alias(SNAP), *VARIABLE).agg(
-        F.count_if(before & ~now).alias("fixed"),
-        F.count_if(before & now).alias("persisting"),
-        F.count_if(before & now.isNull()).alias("departed"),
-        F.count_if(~before & now).alias("broken"),
-        F.count_if(before.isNull() & now).alias("arrived"),
+    both = states.select(DIM, "block", key, F.explode(periods).alias("s")).select(DIM, "block", key, "s.*").where("period is not null")
+    both = both.groupBy(DIM, "block", "period", key).agg(*(F.bit_or(c).alias(c) for c in ("present", "failing", "was_present", "was_failing")))
+    outcomes = {
+        "fixed": "was_failing & present & ~failing",
+        "persisting": "was_failing & failing",
+        "departed": "was_failing & ~present",
+        "broken": "failing & was_present & ~was_failing",
+        "arrived": "failing & ~was_present",
+    }
+    outcome = both.select(
+        DIM, "block", F.col("period").alias(SNAP), F.expr("present | was_present").alias("either"), *(F.expr(e).alias(c) for c, e in outcomes.items())
     )
+    cells = outcome.join(F.broadcast(variables), [DIM, "block"]).where("either & bit != 0")
+    counted = cells.groupBy(SNAP, DIM, "name").agg(*(F.count_if(F.expr(f"{c} & bit != 0")).alias(c) for c in outcomes))
     compared = dates.where("previous_date is not null").drop("next_date")
-    return counted.join(compared, [DIM, SNAP]).select(SNAP, "previous_date", *VARIABLE, "fixed", "persisting", "departed", "broken", "arrived")
+    return counted.join(compared, [DIM, SNAP]).select(SNAP, "previous_date", DIM, "name.*", *outcomes)

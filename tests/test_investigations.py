@@ -6,7 +6,7 @@ import math
 import pytest
 
 from qualitas.operators.deliveries import declared_scope_scores, delivery_check, staleness
-from qualitas.operators.failures import failure_follow_up, joint_failures
+from qualitas.operators.failures import failure_follow_up, joint_failures, numbered_variables, patient_states
 from qualitas.operators.labs import site_disagreement
 from qualitas.operators.ordering import number_rows, running_totals
 from qualitas.operators.suggestions import suggest_rules
@@ -67,6 +67,15 @@ def test_follow_up(spark):
     assert rows(failure_follow_up(cells(spark, made))) == [(Q3, Q1, "Validity", "t", "v", 1, 1, 1, 1, 1)]
 
 
+def test_follow_up_holds_few_rows_for_a_patient_with_many_variables(spark):
+    names = [f"v{i:03}" for i in range(129)] + [None]
+    made = [(d, "Validity", "t", p, v, float(d == Q1 or v != "v063")) for d in (Q1, Q3) for p in (1, 2) for v in names]
+    flags = cells(spark, made)
+    assert patient_states(flags, numbered_variables(flags)).count() == 2 * 2 * 3
+    got = {r.variable: tuple(r)[5:] for r in failure_follow_up(flags).collect()}
+    assert got == {v: (0, 0, 0, 2 * (v == "v063"), 0) for v in names}
+
+
 def test_delivery(spark):
     declared = [
         (Q1, "Validity", "t", ["b", "a", "b", None]), (Q1, "Validity", "gone", ["x"]), (Q1, "Validity", "free", None), (Q1, "Uniqueness", "t", None)
