@@ -3,70 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DatetimeType, NumericType, StringType, StructField, StructType
 
 from qualitas.functions import checks as C
 
 
-def _profile_value(field) -> str:
-    """SQL giving a column's value as exact text (NULL for NULL and NaN), and its length."""
-    c, dtype = C.quote(field.name), field.dataType
+def _profile_value(field: StructField) -> tuple[Column, Column]:
+    """A column's value (NULL for NULL and NaN), and the length of that value ``v``."""
+    c, dtype = F.col(C.quote(field.name)), field.dataType
+    no_length = F.lit(None).cast("int")
     if isinstance(dtype, StringType):
-        return f"struct({c} AS v, char_length({c}) AS len)"
+        return c, F.char_length("v")
     if isinstance(dtype, ArrayType):
-        return f"struct(to_json({c}) AS v, size({c}) AS len)"
+        return c, F.array_size("v")
     if C._is_float(dtype):
-        # -0.0 and 0.0 are one value; NaN counts as missing.
-        value = f"CASE WHEN isnan({c}) THEN NULL WHEN {c} = 0 THEN '0.0' ELSE CAST({c} AS STRING) END"
-        return f"struct({value} AS v, CAST(NULL AS INT) AS len)"
-    return f"struct(CAST({c} AS STRING) AS v, CAST(NULL AS INT) AS len)"
+        return F.when(~F.isnan(c), c), no_length
+    if isinstance(dtype, (NumericType, DatetimeType, BooleanType)):
+        return c, no_length
+    return c.cast("string"), no_length
+
+
+def _profile_of_column(name: str, df: DataFrame, field: StructField) -> DataFrame:
+    value, length = _profile_value(field)
+    per_value = df.select(value.alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    blank = F.col("v").rlike(C.BLANK_PATTERN) if isinstance(field.dataType, StringType) else F.lit(False)
+    return per_value.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).alias("blanks"),
+        F.count("v").alias("distinct_values"),
+        F.min(length).alias("min_length"),
+        F.max(length).alias("max_length"),
+    ).select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
 
 
 def column_profile(name: str, df: DataFrame) -> DataFrame:
     """Rows, nulls, blanks, distinct values and lengths of every column.
 
-    Each row is exploded into narrow (column, value-as-text) pairs, so one
-    two-level aggregate computes every statistic of every column: first per
-    (column, value), combining repeats map-side, then per column.  Values keep
-    their exact identity as text (arrays as JSON, element by element).
+    Each column is read and grouped by value on its own, so a task holds the
+    distinct values of one column only, in their own type.  An empty extract
+    has its rows here too.
     """
-    fields = df.schema.fields
-    entries = ", ".join(
-        f"{i}, {_profile_value(f)}" for i, f in enumerate(fields)
-    )
-    cells = df.selectExpr(f"stack({len(fields)}, {entries}) AS (col, cell)")
-    per_value = cells.groupBy("col", F.col("cell.v").alias("v"), F.col("cell.len").alias("len")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    blank = F.col("v").rlike(C.BLANK_PATTERN)
-    per_col = per_value.groupBy("col").agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blanks_any"),
-        F.count("v").alias("distinct_values"),
-        F.min("len").alias("min_length"),
-        F.max("len").alias("max_length"),
-    )
-    strings = [i for i, f in enumerate(fields) if isinstance(f.dataType, StringType)]
-    names = F.element_at(F.array(*[F.lit(f.name) for f in fields]), F.col("col") + 1)
-    is_string = F.col("col").isin(*strings) if strings else F.lit(False)
-    # Every row gives one cell per column, so a column's cell count is the row count.
-    # The schema names the columns, so an empty extract has its rows here too.
-    per_col = df.sparkSession.range(len(fields)).select(F.col("id").cast("int").alias("col")).join(per_col, "col", "left")
-    per_col = per_col.fillna(0, ["rows", "nulls", "blanks_any", "distinct_values"])
-    return per_col.select(
-        F.lit(name).alias("table_name"),
-        names.alias("column_name"),
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("nulls").cast("bigint").alias("nulls"),
-        F.when(is_string, F.col("blanks_any")).otherwise(0).cast("bigint").alias("blanks"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
-        F.col("min_length").cast("int").alias("min_length"),
-        F.col("max_length").cast("int").alias("max_length"),
-    )
+    return reduce(DataFrame.unionAll, [_profile_of_column(name, df, f) for f in df.schema.fields])
 
 
 def exact_repeat_rows(name: str, df: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Small hand-worked cases: reruns, shuffled input, empty tables and untyped rules."""
 
 import datetime
+import math
+import re
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,16 @@ def test_profile_of_an_empty_table(spark):
     assert sorted((r.column_name, r.rows, r.distinct_values) for r in got) == [("a", 0, 0), ("b", 0, 0)]
 
 
+def test_profile_groups_the_values_of_one_column_at_a_time(spark, tmp_path, capsys):
+    made = [(0.0, "x"), (-0.0, " "), (math.nan, "x "), (None, None)]
+    spark.createDataFrame(made, "a double, b string").write.parquet(f"{tmp_path}/t")
+    got = profile.column_profile("t", spark.read.parquet(f"{tmp_path}/t"))
+    capsys.readouterr()
+    got.explain()
+    assert sorted(re.findall("ReadSchema: struct<(.*?)>", capsys.readouterr().out)) == ["a:double", "b:string"]
+    assert sorted(tuple(r) for r in got.collect()) == [("t", "a", 4, 2, 0, 1, None, None), ("t", "b", 4, 1, 1, 3, 1, 2)]
+
+
 def test_untyped_date_rule(spark):
     rows = spark.createDataFrame([("2020-05-05",), ("1900-01-01",), ("soon",)], "d string")
     rule = checks.range_sql("d", T.StringType(), None, "1950-01-01", None)
